@@ -27,12 +27,12 @@ def finite(c: Column) -> Column:
 
 def strict_double(c: Column) -> Column:
     """Whole-string numeric conversion to DOUBLE; anything else is NULL."""
-    return finite(F.try_cast(F.trim(c), "double"))
+    return finite((F.trim(c)).try_cast("double"))
 
 
 def strict_int(c: Column) -> Column:
     """Whole-string conversion to INT; '4' reads, '4.5' and 'x' do not."""
-    return F.try_cast(F.trim(c), "int")
+    return (F.trim(c)).try_cast("int")
 
 
 def money(c: Column) -> Column:
@@ -42,17 +42,17 @@ def money(c: Column) -> Column:
     a number or the not-available sentinel gives NULL.
     """
     num = F.regexp_substr(_no_commas(c), F.lit(_NUMBER))
-    return F.when(c != F.lit(NOT_AVAILABLE), F.try_cast(num, MONEY))
+    return F.when(c != F.lit(NOT_AVAILABLE), (num).try_cast(MONEY))
 
 
 def first_number(c: Column) -> Column:
     """First decimal or whole number in the text, commas removed, as DOUBLE."""
-    return F.try_cast(F.regexp_substr(_no_commas(c), F.lit(_NUMBER)), "double")
+    return (F.regexp_substr(_no_commas(c), F.lit(_NUMBER))).try_cast("double")
 
 
 def first_int(c: Column) -> Column:
     """First run of digits, commas removed; '3.75GB' gives 3."""
-    return F.try_cast(F.regexp_substr(_no_commas(c), F.lit(r"[0-9]+")), "int")
+    return (F.regexp_substr(_no_commas(c), F.lit(r"[0-9]+"))).try_cast("int")
 
 
 def memory_gb(c: Column) -> Column:
@@ -63,12 +63,12 @@ def memory_gb(c: Column) -> Column:
     m = F.regexp_extract(
         _no_commas(F.trim(c)), r"^(" + _NUMBER + r")\s*(?:GiB|GB)?$", 1
     )
-    return F.when(m != F.lit(""), F.try_cast(m, "double"))
+    return F.when(m != F.lit(""), (m).try_cast("double"))
 
 
 def strict_money(c: Column) -> Column:
     """Whole-string conversion of a plain number to exact money."""
-    return F.try_cast(F.trim(c), MONEY)
+    return (F.trim(c)).try_cast(MONEY)
 
 
 def parse_errors(*checks: tuple[str, Column, Column]) -> Column:
@@ -104,7 +104,7 @@ def gpu_spec(c: Column) -> Column:
     first = F.get(tokens, 0)
     count_text = F.regexp_replace(first, r".$", "")
     return F.struct(
-        F.try_cast(count_text, "int").alias("count"),
+        (count_text).try_cast("int").alias("count"),
         F.get(tokens, 1).alias("model"),
         F.when(c.isNotNull(), first).alias("raw_count"),
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from offerscope.operators import batch as batch_ops
 from offerscope.operators import configure, freshness, search
+from offerscope.plans import aws
+from offerscope.sources import offer_documents
 
 AS_OF = "2026-04-01 00:00:00"
 
@@ -167,3 +169,35 @@ def catalog_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers whose stored rows are seven days old or older on the refresh date."""
     return freshness.stale_providers(table(spark, data_dir, "offers"), AS_OF)
+
+
+# ---------------------------------------------------------------- AWS documents
+
+
+def read_offer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed offer documents parse, with their product and priced-SKU counts."""
+    docs = offer_documents.parse_documents(table(spark, data_dir, "offer_files"))
+    return offer_documents.document_summary(docs)
+
+
+def offer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parsed document and product, with the attributes the catalog uses."""
+    docs = offer_documents.parse_documents(table(spark, data_dir, "offer_files"))
+    return offer_documents.products(docs)
+
+
+def offer_price_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per parsed document, on-demand SKU, term and price dimension."""
+    docs = offer_documents.parse_documents(table(spark, data_dir, "offer_files"))
+    return offer_documents.price_dimensions(docs)
+
+
+def duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs with more than one on-demand price dimension in a document."""
+    docs = offer_documents.parse_documents(table(spark, data_dir, "offer_files"))
+    return offer_documents.duplicate_skus(docs)
+
+
+def aws_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AWS catalog rows from every landed offer document."""
+    return aws.aws_catalog(table(spark, data_dir, "offer_files"))
