@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from offerscope.operators import batch as batch_ops
 from offerscope.operators import configure, freshness, search
-from offerscope.plans import aws
+from offerscope.functions.lookups import GCP_REGION_CODES
+from offerscope.plans import aws, azure, gcp
+from offerscope.plans.pages import CapturedPages
 from offerscope.sources import offer_documents
 
 AS_OF = "2026-04-01 00:00:00"
@@ -201,3 +203,106 @@ def duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def aws_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """AWS catalog rows from every landed offer document."""
     return aws.aws_catalog(table(spark, data_dir, "offer_files"))
+
+
+# ---------------------------------------------------------------- captured pages
+
+
+def _pages(spark: SparkSession, data_dir: str) -> CapturedPages:
+    return CapturedPages(table(spark, data_dir, "price_pages"))
+
+
+def latest_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest capture of every page URL, with its number of landed rows."""
+    return _pages(spark, data_dir).capture_report
+
+
+def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table cell of the latest page captures."""
+    return _pages(spark, data_dir).table_cells
+
+
+def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered article-body children of the GCP index pages."""
+    return _pages(spark, data_dir).sections
+
+
+def frame_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedded price frames with their heading and kind."""
+    return _pages(spark, data_dir).frame_sections
+
+
+def resolve_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame references paired with their captured frame page."""
+    return _pages(spark, data_dir).resolved_frames
+
+
+def pricing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that hold machine prices, with their kind."""
+    return _pages(spark, data_dir).pricing_tables
+
+
+def azure_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titled Azure table cells resolved to their us-east value."""
+    return azure.azure_table_rows(_pages(spark, data_dir))
+
+
+def azure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Azure catalog rows for us-east."""
+    return azure.azure_catalog(_pages(spark, data_dir))
+
+
+def azure_catalog_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Azure catalog rows for every region priced on each page."""
+    return azure.azure_catalog(_pages(spark, data_dir), regions=None)
+
+
+def gcp_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titled GCP frame rows for us-east1, row spans folded into value lists."""
+    return _pages(spark, data_dir).gcp_rows(["us-east1"]).select(
+        "url", "row_idx", "title", "region", "values"
+    )
+
+
+def gcp_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GCP predefined machines available in us-east1."""
+    return gcp.GcpPrices(_pages(spark, data_dir)).machines
+
+
+def gcp_machines_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GCP predefined machines for all 24 regions in one pass."""
+    return gcp.GcpPrices(_pages(spark, data_dir), regions=list(GCP_REGION_CODES)).machines
+
+
+def gcp_page_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n1 machines of each GCP price list with every GPU option of the same list."""
+    return gcp.GcpPrices(_pages(spark, data_dir)).bundles
+
+
+def gcp_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GCP catalog rows: predefined machines plus their GPU bundles."""
+    return gcp.GcpPrices(_pages(spark, data_dir)).catalog
+
+
+def gcp_cpu_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build-to-order CPU and memory rates scraped from custom-machine frames."""
+    return gcp.GcpPrices(_pages(spark, data_dir)).cpu_rate_cards
+
+
+def gcp_gpu_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-card GPU rates scraped from GPU frames."""
+    return gcp.GcpPrices(_pages(spark, data_dir)).gpu_rate_cards
+
+
+def quote_custom_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build-to-order quotes for every request from rates scraped out of GCP frames."""
+    prices = gcp.GcpPrices(_pages(spark, data_dir))
+    index = prices.frame_index.select("url", "index_url").distinct()
+    cpu_cards = prices.cpu_rate_cards.join(index, "url")
+    gpu_cards = prices.gpu_rate_cards.join(index, "url").drop("url")
+    return configure.quote_custom(
+        table(spark, data_dir, "search_requests"),
+        cpu_cards.drop("url"),
+        gpu_cards,
+        pair_keys=("index_url", "region"),
+    )
