@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from offerscope.operators import batch as batch_ops
 from offerscope.operators import configure, freshness, search
 from offerscope.functions.lookups import GCP_REGION_CODES
-from offerscope.plans import aws, azure, gcp
+from offerscope.plans import aws, azure, catalog, gcp
 from offerscope.plans.pages import CapturedPages
-from offerscope.sources import offer_documents
+from offerscope.schemas import PROVIDERS
+from offerscope.session import run_dir
+from offerscope.sources import offer_documents, store
 
 AS_OF = "2026-04-01 00:00:00"
 
@@ -306,3 +308,70 @@ def quote_custom_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         gpu_cards,
         pair_keys=("index_url", "region"),
     )
+
+
+# ---------------------------------------------------------------- whole catalog
+
+
+def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalog from every landed document and page."""
+    return catalog.build_catalog(
+        table(spark, data_dir, "offer_files"), table(spark, data_dir, "price_pages")
+    )
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A new store below the shared folder holding the stored offers table."""
+    path = f"{run_dir(spark, job)}/catalog"
+    store.write_catalog(table(spark, data_dir, "offers"), path)
+    return path
+
+
+def _refresh(spark: SparkSession, data_dir: str, job: str, force=()) -> DataFrame:
+    path = _seeded_store(spark, data_dir, job)
+    return catalog.refresh(
+        spark,
+        path,
+        table(spark, data_dir, "offer_files"),
+        table(spark, data_dir, "price_pages"),
+        AS_OF,
+        force=force,
+    )
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored catalog with its stale providers rebuilt from landed inputs."""
+    return _refresh(spark, data_dir, "refresh_catalog")
+
+
+def force_refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored catalog with every provider rebuilt from landed inputs."""
+    return _refresh(spark, data_dir, "force_refresh_catalog", force=PROVIDERS)
+
+
+def refresh_then_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh stale providers, then answer the default search from the new store."""
+    return search.search(_refresh(spark, data_dir, "refresh_then_search"))
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the offers by provider, then replace the AZURE rows with fresh Azure rows."""
+    path = _seeded_store(spark, data_dir, "publish_catalog")
+    store.replace_providers(azure.azure_catalog(_pages(spark, data_dir)), path, ["AZURE"])
+    return store.read_catalog(spark, path)
+
+
+def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch search results written as a CSV folder with a header, read back."""
+    result = batch_search(spark, data_dir)
+    path = f"{run_dir(spark, 'export_results_csv')}/results"
+    store.export_csv(result, path)
+    return store.read_csv(spark, path, result.schema)
+
+
+def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch search results written as JSON Lines with nulls kept, read back."""
+    result = batch_search(spark, data_dir)
+    path = f"{run_dir(spark, 'export_results_json')}/results"
+    store.export_json(result, path)
+    return store.read_json(spark, path, result.schema)

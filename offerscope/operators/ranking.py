@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerscope.session import shared_dir
+
 _POSITION_BITS = 33
 
 
@@ -19,6 +21,7 @@ def rank_globally(df: DataFrame, order: list[Column], rank_name: str = "rank") -
     partitions, even if an executor is lost in between.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
         df.repartitionByRange(parts, *order)

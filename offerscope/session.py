@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,17 +11,24 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that store tables or streaming checkpoints write below it, so every
-    executor and a restarted driver see the same files.  The setting belongs to
-    the deployment; this library never invents a local folder.
+    Jobs that store tables, checkpoints or streaming progress write below it,
+    so every executor and a restarted driver see the same files.  The setting
+    belongs to the deployment: on a cluster it must be set, and only a
+    single-machine session without it gets a scratch folder of its own.
+    Also makes it the context's checkpoint folder when none is set.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is shared by all of its tasks.
+        path = tempfile.mkdtemp(prefix="offerscope-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
