@@ -20,6 +20,9 @@ from offerscope.plans.pages import CapturedPages
 from offerscope.schemas import PROVIDERS
 from offerscope.session import run_dir
 from offerscope.sources import offer_documents, store
+from offerscope.streaming import offer_files as offer_files_stream
+from offerscope.streaming import price_pages as pages_stream
+from offerscope.streaming import requests as requests_stream
 
 AS_OF = "2026-04-01 00:00:00"
 
@@ -375,3 +378,33 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'export_results_json')}/results"
     store.export_json(result, path)
     return store.read_json(spark, path, result.schema)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_offer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AWS catalog rows built by a restartable stream over the landed offer files."""
+    out = run_dir(spark, "stream_offer_files")
+    query = offer_files_stream.start(spark, data_dir, out, file_glob="offer_files.parquet")
+    query.awaitTermination()
+    empty = spark.createDataFrame([], offer_files_stream.OFFER_FILES_SCHEMA)
+    return offer_files_stream.read_catalog(spark, out, aws.aws_catalog(empty).schema)
+
+
+def stream_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch-search answers produced by a restartable stream over the request table."""
+    out = run_dir(spark, "stream_batch_search")
+    query = requests_stream.start(
+        spark, table(spark, data_dir, "offers"), data_dir, out, file_glob="search_requests.parquet"
+    )
+    query.awaitTermination()
+    return requests_stream.read_results(spark, out)
+
+
+def stream_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Azure and GCP catalog rows kept current by a restartable stream over page captures."""
+    out = run_dir(spark, "stream_price_pages")
+    query = pages_stream.start(spark, data_dir, out, file_glob="price_pages.parquet")
+    query.awaitTermination()
+    return pages_stream.read_catalog(spark, out)

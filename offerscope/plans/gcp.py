@@ -170,11 +170,16 @@ class GcpPrices:
     @property
     def bundles(self) -> DataFrame:
         """Every n1 machine of an index page with every GPU option of that page and region."""
+        return self.bundles_by_index.select(*CATALOG_COLUMNS)
+
+    @property
+    def bundles_by_index(self) -> DataFrame:
         machines = self.machines_with_index.where(gpu_capable(self.machines_with_index, self.families))
         o = self.gpu_options
         c = F.col("count")
         joined = machines.drop("gpus", "gpu_name", "gpu_ram_gb").join(o, ["index_url", "region"])
         return joined.select(
+            "index_url",
             "provider",
             "offer_id",
             F.concat(F.col("name"), F.lit(" with GPU")).alias("name"),
@@ -196,6 +201,12 @@ class GcpPrices:
     def catalog(self) -> DataFrame:
         return self.machines.unionByName(self.bundles)
 
+    @property
+    def catalog_by_index(self) -> DataFrame:
+        """index_url and the catalog rows each index page contributes."""
+        machines = self.machines_with_index.select("index_url", *CATALOG_COLUMNS)
+        return machines.unionByName(self.bundles_by_index)
+
     @property
     def cpu_rate_cards(self) -> DataFrame:
         """url, region, name, type, cpu_rate, ram_rate from custom-machine frames."""
