@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.session import shared_dir
+from offerscope.session import materialize
 
 _POSITION_BITS = 33
 
@@ -17,17 +17,17 @@ def rank_globally(df: DataFrame, order: list[Column], rank_name: str = "rank") -
     one task.  Instead the rows are range-partitioned and sorted on ``order``,
     each row takes its position inside its partition, and a per-partition
     count (one row per partition) gives the offsets.  The sorted rows are
-    checkpointed first so that the counts and the numbering see the very same
-    partitions, even if an executor is lost in between.
+    written once to the shared folder (with their position ids) so that the
+    counts and the numbering see the very same rows, even if an executor is
+    lost in between.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
+    sorted_rows = materialize(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row_id", F.monotonically_increasing_id()),
+        "ranked_rows",
     )
     located = sorted_rows.withColumn(
         "_part", F.shiftrightunsigned(F.col("_row_id"), _POSITION_BITS)

@@ -14,6 +14,7 @@ from offerscope.functions.lookups import GCP_GPU_FAMILIES, GCP_REGION_CODES
 from offerscope.operators.configure import gpu_capable, money_times
 from offerscope.plans.pages import CapturedPages, titled_rows
 from offerscope.schemas import CATALOG_COLUMNS, MONEY
+from offerscope.session import materialize
 
 DEFAULT_REGIONS = ("us-east1",)
 
@@ -61,7 +62,13 @@ class GcpPrices:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self.pages.gcp_rows(list(self.regions), self.codes or GCP_REGION_CODES)
+        """Titled rows of every resolved frame for the chosen regions.
+
+        Machines, GPU options and rate cards all start from these rows, so
+        they are written once as a table in the shared folder.
+        """
+        rows = self.pages.gcp_rows(list(self.regions), self.codes or GCP_REGION_CODES)
+        return materialize(rows, "gcp_rows")
 
     def _table_rows(self, urls: DataFrame) -> DataFrame:
         rows = self.rows.join(urls.select("url").distinct(), "url", "left_semi")

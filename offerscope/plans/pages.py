@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from offerscope.functions import parsing
 from offerscope.functions.lookups import GCP_REGION_CODES, region_code_pairs
+from offerscope.schemas import CELL_SCHEMA, SECTION_SCHEMA
+from offerscope.session import materialize
 from offerscope.sources import html_pages
 
 GCP_BASE_URL = "https://gcp-prices.example"
@@ -57,30 +59,44 @@ class CapturedPages:
     base_url: str = GCP_BASE_URL
 
     @cached_property
+    def parsed(self) -> DataFrame:
+        """Page, cell and section records of the latest captures, parsed once.
+
+        The parse is the expensive step (Python over every page), and every
+        later step reads its output several times, so it is written once as a
+        table in the shared folder: one pass over the pages, later steps read
+        only the columns they need, and a lost executor never re-parses.
+        """
+        latest = html_pages.latest_captures(self.pages)
+        return materialize(html_pages.parse_pages(latest), "parsed_pages")
+
+    @property
     def latest(self) -> DataFrame:
-        return html_pages.latest_captures(self.pages)
+        """url, provider, fetched_at, copies, changed of every page URL's latest capture."""
+        return self.parsed.where(F.col("record") == "page").select(
+            "url", "provider", "fetched_at", "copies", "changed"
+        )
 
     @property
     def capture_report(self) -> DataFrame:
-        return self.latest.select("url", "provider", "fetched_at", "copies", "changed")
+        return self.latest
 
-    @cached_property
+    @property
     def cells(self) -> DataFrame:
-        """Cells of every latest capture, with the page's provider."""
-        parsed = html_pages.table_cells(self.latest.where(F.col("html").contains("<t")))
-        return parsed.join(self.latest.select("url", "provider", "fetched_at"), "url")
+        """Cells of every latest capture, with the page's provider and capture time."""
+        return self.parsed.where(F.col("record") == "cell").select(
+            *[f.name for f in CELL_SCHEMA.fields], "provider", "fetched_at"
+        )
 
     @property
     def table_cells(self) -> DataFrame:
         return self.cells.select(*CELL_COLUMNS)
 
-    @cached_property
+    @property
     def sections(self) -> DataFrame:
-        index_pages = self.latest.where(
-            (F.col("provider") == F.lit("gcp"))
-            & F.col("html").contains(html_pages.ARTICLE_BODY_CLASS)
+        return self.parsed.where(F.col("record") == "section").select(
+            *[f.name for f in SECTION_SCHEMA.fields]
         )
-        return html_pages.sections(index_pages)
 
     @cached_property
     def frame_sections(self) -> DataFrame:
@@ -124,6 +140,7 @@ class CapturedPages:
         return headers.select(
             "url",
             "table_idx",
+            "provider",
             first_row.alias("title_row"),
             F.transform(
                 F.filter(F.col("_h"), lambda x: x["row_idx"] == first_row),
@@ -134,7 +151,7 @@ class CapturedPages:
     @cached_property
     def pricing_tables(self) -> DataFrame:
         """url, table_idx, kind for tables that hold machine prices."""
-        t = self.titles.join(self.latest.select("url", "provider"), "url")
+        t = self.titles
         azure = t.where(
             (F.col("provider") == F.lit("azure"))
             & F.arrays_overlap(F.col("titles"), F.array(*[F.lit(x) for x in AZURE_MACHINE_TITLES]))
@@ -170,7 +187,7 @@ class CapturedPages:
     def azure_cells(self) -> DataFrame:
         """Azure data cells with their title, first occurrence of each title only."""
         data = self.cells.where((F.col("provider") == F.lit("azure")) & ~F.col("is_header"))
-        joined = data.join(self.titles, ["url", "table_idx"])
+        joined = data.join(self.titles.drop("provider"), ["url", "table_idx"])
         k = F.col("kind_idx")
         title = F.get(F.col("titles"), k)
         return (

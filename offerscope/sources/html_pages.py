@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerscope.schemas import CELL_SCHEMA, SECTION_SCHEMA
 
@@ -301,3 +302,55 @@ def _section_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def sections(pages: DataFrame) -> DataFrame:
     """url, pos, tag, heading, frame_src for the article-body children of GCP index pages."""
     return pages.select("url", "html").mapInPandas(_section_batches, SECTION_SCHEMA)
+
+
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("record", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("provider", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("copies", T.LongType()),
+        T.StructField("changed", T.BooleanType()),
+    ]
+    + [f for f in CELL_SCHEMA.fields if f.name != "url"]
+    + [f for f in SECTION_SCHEMA.fields if f.name != "url"]
+)
+
+_N_CELL = len(CELL_SCHEMA.fields) - 1
+_N_SECTION = len(SECTION_SCHEMA.fields) - 1
+
+
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in PARSED_SCHEMA.fields]
+    no_cell = (None,) * _N_CELL
+    no_section = (None,) * _N_SECTION
+    for batch in batches:
+        rows = []
+        for url, provider, html, fetched_at, copies, changed in zip(
+            batch["url"], batch["provider"], batch["html"], batch["fetched_at"],
+            batch["copies"], batch["changed"],
+        ):
+            page = (url, provider, fetched_at, copies, changed)
+            rows.append(("page", *page, *no_cell, *no_section))
+            html = html or ""
+            if "<t" in html:
+                for cell in page_cells(url, html, first_table_only=(provider == "gcp")):
+                    rows.append(("cell", *page, *cell, *no_section))
+            if provider == "gcp" and ARTICLE_BODY_CLASS in html:
+                for section in page_sections(url, html):
+                    rows.append(("section", *page, *no_cell, *section))
+        yield pd.DataFrame(rows, columns=names)
+
+
+def parse_pages(latest: DataFrame) -> DataFrame:
+    """One pass over the latest captures giving page, cell and section records.
+
+    ``record`` is 'page' (one per capture, with its landing facts), 'cell'
+    (one per table cell: Azure pages give every table, GCP pages their first)
+    or 'section' (one per article-body child of a GCP index page).  Every
+    record repeats the page's url, provider and fetched_at.
+    """
+    return latest.select("url", "provider", "html", "fetched_at", "copies", "changed").mapInPandas(
+        _parse_batches, PARSED_SCHEMA
+    )
