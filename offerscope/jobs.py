@@ -408,3 +408,8 @@ def stream_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     query = pages_stream.start(spark, data_dir, out, file_glob="price_pages.parquet")
     query.awaitTermination()
     return pages_stream.read_catalog(spark, out)
+
+
+def offer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed offer documents whose body does not parse, kept whole for review."""
+    return aws.AwsIngest(table(spark, data_dir, "offer_files")).quarantine
