@@ -132,7 +132,7 @@ class GcpPrices:
             ).alias("parse_errors"),
         )
         refs = self.frame_index.where(F.col("kind") == F.lit("predefined")).select("url", "index_url")
-        return machines.join(refs.distinct(), "url")
+        return materialize(machines.join(refs.distinct(), "url"), "gcp_machines")
 
     @property
     def machines(self) -> DataFrame:

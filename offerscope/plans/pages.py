@@ -67,7 +67,12 @@ class CapturedPages:
         table in the shared folder: one pass over the pages, later steps read
         only the columns they need, and a lost executor never re-parses.
         """
-        latest = html_pages.latest_captures(self.pages)
+        spark = self.pages.sparkSession
+        # Spread the pages by URL over the configured shuffle width first, so
+        # the grouping below needs no second shuffle and the parse runs on
+        # every core even when the pages arrive in a few large files.
+        width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        latest = html_pages.latest_captures(self.pages.repartition(width, "url"))
         return materialize(html_pages.parse_pages(latest), "parsed_pages")
 
     @property
@@ -119,13 +124,17 @@ class CapturedPages:
 
     @cached_property
     def resolved_frames(self) -> DataFrame:
-        """Frame references whose page was captured, with that page's capture time."""
+        """Frame references whose page was captured, with that page's capture time.
+
+        A small table that most GCP steps start from, so it is written once.
+        """
         frames = self.latest.select(
             F.col("url").alias("frame_url"), F.col("fetched_at").alias("frame_fetched_at")
         )
-        return self.frame_sections.join(frames, "frame_url").select(
+        resolved = self.frame_sections.join(frames, "frame_url").select(
             "url", "pos", "frame_url", "heading", "kind", "frame_fetched_at"
         )
+        return materialize(resolved, "resolved_frames")
 
     # -- titles and pricing tables -------------------------------------------
 
@@ -150,7 +159,10 @@ class CapturedPages:
 
     @cached_property
     def pricing_tables(self) -> DataFrame:
-        """url, table_idx, kind for tables that hold machine prices."""
+        """url, table_idx, kind for tables that hold machine prices (written once)."""
+        return materialize(self._pricing_tables(), "pricing_tables")
+
+    def _pricing_tables(self) -> DataFrame:
         t = self.titles
         azure = t.where(
             (F.col("provider") == F.lit("azure"))

@@ -31,6 +31,12 @@ def parse_documents(offer_files: DataFrame) -> DataFrame:
     ``parsed`` is false when the body is not one valid JSON object (for
     example a truncated upload); such rows are the quarantine.
     """
+    spark = offer_files.sparkSession
+    width = spark.sparkContext.defaultParallelism
+    if offer_files.rdd.getNumPartitions() < width:
+        # Few large files: spread the documents so every core parses some.
+        # With many input splits (the usual case at scale) nothing moves.
+        offer_files = offer_files.repartition(width)
     doc = F.from_json(
         F.col("body"),
         OFFER_DOCUMENT_SCHEMA,
