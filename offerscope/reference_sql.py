@@ -29,7 +29,7 @@ def reference_sql(name: str) -> str:
         if path.exists():
             text = path.read_text()
             if "{matches}" in text:
-                matches = (folder / "request_matches.sql").read_text()
+                matches = (_ROOT / "operators" / "sql" / "request_matches.sql").read_text()
                 text = text.replace("{matches}", matches)
             return text
     raise KeyError(name)
