@@ -209,15 +209,3 @@ def cheapest_per_provider(
         .where(F.col("rank") <= F.lit(n))
     )
     return ranked.select("provider", "rank", "offer_id", "name", F.col(price).alias(price))
-
-
-# Reference SQL for the default search (4 CPUs, 8 GB, 10 rows), used by the tests.
-CHEAPEST_OFFERS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY price_hr, provider, offer_id, name, cpus, ram_gb) AS INTEGER) AS rank,
-       provider, offer_id, name, cpus, ram_gb, price_hr
-FROM offers
-WHERE price_hr IS NOT NULL AND price_hr <> 0
-  AND cpus >= 4 AND NOT isnan(cpus) AND ram_gb >= 8 AND NOT isnan(ram_gb)
-ORDER BY rank
-LIMIT 10
-"""
