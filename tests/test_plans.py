@@ -1,10 +1,11 @@
 """The physical plans keep the work distributed and the scans pruned."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offerscope import jobs
-from offerscope.operators.batch import SPEC_COLUMNS
+from offerscope.operators.batch import SPEC_COLUMNS, BatchSearch
 
 
 def _formatted(df) -> str:
@@ -33,3 +34,20 @@ def test_spec_group_cut_is_a_group_limit(spark, sf001):
 def test_document_ingestion_has_no_shuffle(spark, sf001):
     plan = _formatted(jobs.aws_catalog(spark, sf001))
     assert "SortMergeJoin" not in plan and "HashAggregate" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("legacy", [False, True])
+def test_banded_shape_join_equals_broadcast_join(spark, data_root, scale, legacy):
+    """With broadcasting turned off, the banded and salted join gives the same rows."""
+    offers = jobs.table(spark, f"{data_root}/{scale}", "offers")
+    requests = jobs.table(spark, f"{data_root}/{scale}", "search_requests")
+    plain = BatchSearch(offers, requests, legacy)
+    spread = BatchSearch(offers, requests, legacy, max_broadcast_rows=0, shapes_per_task=3)
+    assert "BroadcastNestedLoopJoin" not in _formatted(spread.group_pairs)
+    assert "_band" in _formatted(spread.group_pairs)
+    cols = ["request_id", "rank", "provider", "offer_id", "price"]
+    want = plain.results().select(*cols).collect()
+    got = spread.results().select(*cols).collect()
+    assert len(want) > 0
+    assert sorted(got) == sorted(want)
