@@ -1,6 +1,10 @@
 """Storing, replacing and refreshing provider partitions of the catalog."""
 
+import glob
+import json
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -57,3 +61,33 @@ def test_force_refresh_equals_build(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/price_pages.parquet")
     f, p = catalog.landed_until(files, pages, jobs.AS_OF)
     assert_same_rows(got, catalog.build_catalog(f, p).select(*got.columns))
+
+
+def test_json_export_round_trip_keeps_nulls_and_plain_decimals(spark):
+    rows = [
+        (1, 1, "GCP", "plain", Decimal("12.5")),
+        (1, 2, "AWS", "zero", Decimal("0")),
+        (2, 1, None, "tiny", Decimal("0.0000000001")),
+        (2, 2, "AZURE", 'quote " back\\slash\nnew line é', None),
+        (2, 2, "AZURE", 'quote " back\\slash\nnew line é', None),
+    ]
+    df = spark.createDataFrame(
+        rows, "request_id bigint, rank int, provider string, offer_id string, price decimal(18,10)"
+    )
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/results"
+    store.export_json(df.limit(1), path)
+    store.export_json(df, path)
+    lines = [
+        line.rstrip("\n")
+        for f in sorted(glob.glob(f"{path}/part-*"))
+        for line in open(f, encoding="utf-8")
+    ]
+    assert len(lines) == len(rows)
+    objs = [json.loads(line, parse_float=Decimal) for line in lines]
+    assert all(list(o) == ["request_id", "rank", "provider", "offer_id", "price"] for o in objs)
+    assert sorted(line.split('"price":')[1] for line in lines) == sorted(
+        ["12.5000000000}", "0.0000000000}", "0.0000000001}", "null}", "null}"]
+    )
+    got = Counter((o["request_id"], o["rank"], o["provider"], o["offer_id"], o["price"]) for o in objs)
+    assert got == Counter(rows)
+    assert_same_rows(store.read_json(spark, path, df.schema), df)
