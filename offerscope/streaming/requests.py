@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from offerscope.operators.batch import BatchSearch, invalid_requests
+from offerscope.operators.batch import BatchSearch, invalid_requests, ranked_offers
+from offerscope.session import materialize
 from offerscope.streaming import batch_folder, file_stream, read_batches
 
 REQUEST_SCHEMA = T.StructType(
@@ -51,13 +52,16 @@ def start(
     """Answer each micro-batch of requests; results and rejects keyed by batch id.
 
     Requests are answered whenever they arrive: there is no watermark, since
-    a late request needs no state, only an answer.
+    a late request needs no state, only an answer.  The catalog is ranked
+    within its spec groups once, as a written table, and every micro-batch
+    keeps only the ranks its requests can reach.
     """
     source = file_stream(spark, source_folder, REQUEST_SCHEMA, file_glob, max_files_per_trigger)
+    ranked = materialize(ranked_offers(catalog), "ranked_offers")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        BatchSearch(catalog, batch).results().write.mode("overwrite").parquet(
+        BatchSearch(catalog, batch, ranked=ranked).results().write.mode("overwrite").parquet(
             batch_folder(f"{out_dir}/results", epoch_id)
         )
         invalid_requests(batch).write.mode("overwrite").parquet(

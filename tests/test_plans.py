@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offerscope import jobs
-from offerscope.operators.batch import SPEC_COLUMNS, BatchSearch
+from offerscope.operators.batch import SPEC_COLUMNS, BatchSearch, ranked_offers
 
 
 def _formatted(df) -> str:
@@ -51,3 +51,16 @@ def test_banded_shape_join_equals_broadcast_join(spark, data_root, scale, legacy
     got = spread.results().select(*cols).collect()
     assert len(want) > 0
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_ranked_once_catalog_gives_the_same_answers(spark, data_root, scale):
+    """Candidates cut from a catalog ranked ahead of time equal those ranked per request table."""
+    offers = jobs.table(spark, f"{data_root}/{scale}", "offers")
+    requests = jobs.table(spark, f"{data_root}/{scale}", "search_requests")
+    ranked = ranked_offers(offers)
+    cols = ["request_id", "rank", "provider", "offer_id", "price"]
+    want = BatchSearch(offers, requests).results().select(*cols).collect()
+    got = BatchSearch(offers, requests, ranked=ranked).results().select(*cols).collect()
+    assert len(want) > 0
+    assert sorted(got) == sorted(want)
