@@ -39,17 +39,19 @@ def test_document_ingestion_has_no_shuffle(spark, sf001):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("legacy", [False, True])
 def test_banded_and_salted_joins_equal_broadcast_joins(spark, data_root, scale, legacy):
-    """With broadcasting turned off, the banded shape join and the salted join
-    back to requests give the same rows as the broadcast plans."""
+    """With broadcasting turned off, the banded shape join and the salted joins
+    to candidate lists and back to requests give the same rows as the broadcast plans."""
     offers = jobs.table(spark, f"{data_root}/{scale}", "offers")
     requests = jobs.table(spark, f"{data_root}/{scale}", "search_requests")
     plain = BatchSearch(offers, requests, legacy)
     spread = BatchSearch(
-        offers, requests, legacy, max_broadcast_rows=0, shapes_per_task=3, requests_per_task=2
+        offers, requests, legacy,
+        max_broadcast_rows=0, shapes_per_task=3, requests_per_task=2, pairs_per_task=2,
     )
     assert "BroadcastNestedLoopJoin" not in _formatted(spread.group_pairs)
     assert "_band" in _formatted(spread.group_pairs)
     assert "_salt" in _formatted(spread.results())
+    assert "_salt" in _formatted(spread.matches)
     assert spread.shapes.where(F.col("requests") > 2).count() > 0
     for name in ("results", "per_provider", "unmatched", "cheapest"):
         want = getattr(plain, name)().collect()
