@@ -53,6 +53,8 @@ def test_banded_and_salted_joins_equal_broadcast_joins(spark, data_root, scale,
     assert "_salt" in _formatted(spread.results())
     assert "_salt" in _formatted(spread.matches)
     assert spread.shapes.where(F.col("requests") > 2).count() > 0
+    group_keys = ["basis", "validity", *[f"g_{k}" for k in SPEC_COLUMNS]]
+    assert spread.group_pairs.groupBy(*group_keys).count().where(F.col("count") > 2).count() > 0
     for name in ("results", "per_provider", "unmatched", "cheapest"):
         want = getattr(plain, name)().collect()
         got = getattr(spread, name)().collect()
