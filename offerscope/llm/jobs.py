@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerscope.session import materialize, run_dir
 
-from . import quality_rules, sharding, simhash, toxicity
+from . import quality_rules, repeats, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Link documents whose SimHash fingerprints differ in at most four bits."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), width=4, distance=4)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that occurs elsewhere out of all documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select("row.doc_id", "rest.*").drop("kept_text")
