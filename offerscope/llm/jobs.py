@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.session import materialize, run_dir
 
-from . import quality_rules, repeats, sharding, simhash, toxicity
+from . import (
+    html_text,
+    neighbours,
+    packing,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+    word_bpe,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +108,39 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every passage of 200 bytes or more that occurs elsewhere out of all documents."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.without_repeats(docs).select("row.doc_id", "rest.*").drop("kept_text")
+
+
+def read_vocabulary(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 256 to 2048."""
+    return packing.pack_documents(_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the word-level BPE and decode it again."""
+    trip = word_bpe.round_trip(F.col("text"), read_vocabulary("word_bpe_49k.json"))
+    return _table(spark, folder, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page, laid out as read."""
+    return _table(spark, folder, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, then read every record back through the index."""
+    archives = run_dir(spark, "warc")
+    index = warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )

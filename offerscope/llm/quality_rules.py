@@ -58,10 +58,14 @@ def count_text(text: str) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(COUNTS)
-def text_counts(text: pd.Series) -> pd.DataFrame:
+def text_counts(text: Column) -> Column:
     names = [field.split()[0] for field in COUNTS.split(", ")]
-    return pd.DataFrame([count_text(t or "") for t in text], columns=names, dtype="int64")
+
+    @F.pandas_udf(COUNTS)
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([count_text(t or "") for t in texts], columns=names, dtype="int64")
+
+    return counted(text)
 
 
 def measured(docs: DataFrame, *keep: Column) -> DataFrame:
@@ -71,7 +75,7 @@ def measured(docs: DataFrame, *keep: Column) -> DataFrame:
     """
     steps = F.struct(*[F.expr(f"coalesce(int(least({STEPS}, {rule})), 0)").alias(name) for name, rule in RULES.items()])
     return (
-        docs.select(*keep, F.coalesce("lang", F.lit("")).alias("stratum"), text_counts("text").alias("counts"))
+        docs.select(*keep, F.coalesce("lang", F.lit("")).alias("stratum"), text_counts(F.col("text")).alias("counts"))
         .select("*", "counts.*")
         .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
         .withColumn("steps", F.when(~F.col("base_failed"), steps))

@@ -348,17 +348,24 @@ def whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[in
     return out
 
 
-@F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-def remaining(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+REMAINING = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+
+
+def remaining(text: Column, spans: Column) -> Column:
     """What is left of a text without its spans; kept_text keeps characters whole."""
-    out = []
-    for t, s in zip(text, spans):
-        data = (t or "").encode()
-        merged = merge(s if s is not None else [], len(data))
-        kept = cut(data, merged)
-        readable = cut(data, whole_characters(data, merged)).decode() if merged else t
-        out.append((len(data), len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), readable))
-    return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+    @F.pandas_udf(REMAINING)
+    def left(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for t, s in zip(texts, spans):
+            data = (t or "").encode()
+            merged = merge(s if s is not None else [], len(data))
+            kept = cut(data, merged)
+            readable = cut(data, whole_characters(data, merged)).decode() if merged else t
+            out.append((len(data), len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), readable))
+        return pd.DataFrame(out, columns=[field.split()[0] for field in REMAINING.split(", ")])
+
+    return left(text, spans)
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -371,5 +378,5 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     return (
         docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
         .join(spans, "row_key", "left")
-        .select("row", remaining("row.text", "spans").alias("rest"))
+        .select("row", remaining(F.col("row.text"), F.col("spans")).alias("rest"))
     )
