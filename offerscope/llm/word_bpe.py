@@ -36,12 +36,9 @@ REMEMBERED = 400_000
 BATCH = 1000
 
 
-def _marked(token: str) -> str:
-    """A token with its word end folded into its last character, so that no match can part them."""
-    if not token.endswith(WORD_END):
-        return token
-    stem = token.removesuffix(WORD_END)
-    return stem[:-1] + chr(0xE000 + ord(stem[-1]))
+def _marked(word: str) -> str:
+    """A word with its end folded into its last character, so that no match can part them."""
+    return word[:-1] + chr(0xE000 + ord(word[-1]))
 
 
 class WordBpe:
@@ -55,21 +52,30 @@ class WordBpe:
         }
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        self.special_ids = {"\n" + t: str(i) for t, i in self.special.items()}
+        self.special_texts = {"\n" + t: t for t in self.special}
         self.around_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.of_byte = {b: c for c, b in printable_bytes().items()}
         self.longest_match = ahocorasick.Automaton()
         for token, i in self.ids.items():
             if token != WORD_END:
-                self.longest_match.add_word(_marked(token), i)
+                stem = token.removesuffix(WORD_END)
+                self.longest_match.add_word(token if stem == token else _marked(stem), i)
         self.longest_match.make_automaton()
         self.pairs = np.empty(0, np.int64)  # first id << 32 | second id, sorted
         self.compatible = np.empty(0, bool)
-        self.known: dict[str, tuple[int, str, str]] = {}
+        # What each chunk between spaces encodes and decodes to, both joined by spaces.
+        self.ids_of: dict[str, str] = {}
+        self.text_of: dict[str, str] = {}
 
-    def merge(self, word: str) -> list[int]:
-        """Exact BPE of a word or part of one."""
-        end = WORD_END if word.endswith(WORD_END) else ""
-        return [token.id for token in self.exact[end].tokenize(word.removesuffix(WORD_END))]
+    def merge(self, word: str, end: str = WORD_END) -> list[int]:
+        """Exact BPE of a word, or with no ``end`` of a part within one."""
+        return [token.id for token in self.exact[end].tokenize(word)]
+
+    def _stays(self, first: int, second: int) -> bool:
+        joined = self.tokens[first] + self.tokens[second]
+        stem = joined.removesuffix(WORD_END)
+        return self.merge(stem, joined[len(stem) :]) == [first, second]
 
     def _check(self, pairs: np.ndarray) -> np.ndarray:
         """Which pairs stay two tokens when merged by themselves."""
@@ -79,8 +85,7 @@ class WordBpe:
             known = self.pairs[np.minimum(at, len(self.pairs) - 1)] == pairs
         new = np.unique(pairs[~known])
         if len(new):
-            split = [(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in new]
-            stays = [self.merge(self.tokens[a] + self.tokens[b]) == [a, b] for a, b in split]
+            stays = [self._stays(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()]
             merged = np.concatenate([self.pairs, new])
             order = np.argsort(merged, kind="stable")
             self.pairs = merged[order]
@@ -89,7 +94,7 @@ class WordBpe:
         return self.compatible[at]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of words given in the vocabulary's characters, each with its word end."""
+        """Token ids of words given in the vocabulary's characters."""
         if not words:
             return []
         marked = list(map(_marked, words))
@@ -107,46 +112,49 @@ class WordBpe:
         ]
 
     def learn(self, chunks: set[str]) -> None:
-        """Remember what each chunk between spaces encodes to: (number of ids, ids, tokens)."""
-        words = [[self._spell(w) for w in WORDS.findall(chunk)] for chunk in chunks]
-        encoded = iter(self.encode_words([w for ws in words for w in ws]))
+        words = [[c] if c.isalpha() else WORDS.findall(c) for c in chunks]
+        encoded = iter(self.encode_words([self._spell(w) for ws in words for w in ws]))
         for chunk, ws in zip(chunks, words):
-            ids = [i for _ in ws for i in next(encoded)]
-            self.known[chunk] = (len(ids), " ".join(map(str, ids)), " ".join(map(self.tokens.__getitem__, ids)))
+            ids = next(encoded) if len(ws) == 1 else [i for _ in ws for i in next(encoded)]
+            self.ids_of[chunk] = " ".join(map(str, ids))
+            self.text_of[chunk] = " ".join(map(self.tokens.__getitem__, ids))
 
     def _spell(self, word: str) -> str:
-        return (word if word.isascii() and word.isprintable() else "".join(map(self.of_byte.__getitem__, word.encode()))) + WORD_END
-
-    @staticmethod
-    def normalize(text: str) -> str:
-        text = WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", text))
-        return text.lower() if text.isascii() else text.replace("Σ", "σ").lower()
+        plain = word.isascii() and word.isprintable()
+        return word if plain else "".join(map(self.of_byte.__getitem__, word.encode()))
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """(number of ids, ids joined by spaces, decoded text) for each text."""
         out: list[tuple[int, str, str]] = []
         for first in range(0, len(texts), BATCH):
             split = [self._chunks(text) for text in texts[first : first + BATCH]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn({c for chunks in split for c in chunks if c not in self.known})
+            if len(self.ids_of) > REMEMBERED:
+                self.ids_of.clear()
+                self.text_of.clear()
+            self.ids_of |= self.special_ids
+            self.text_of |= self.special_texts
+            self.learn({c for chunks in split for c in chunks if c not in self.ids_of})
             for chunks in split:
-                parts = [self.known[c] for c in chunks]
-                parts = [p for p in parts if p[0]]
-                out.append((sum(p[0] for p in parts), " ".join(p[1] for p in parts), " ".join(p[2] for p in parts)))
+                ids = " ".join(filter(None, map(self.ids_of.__getitem__, chunks)))
+                text = " ".join(filter(None, map(self.text_of.__getitem__, chunks)))
+                out.append((ids.count(" ") + 1 if ids else 0, ids, text))
         return out
 
     def _chunks(self, text: str) -> list[str]:
+        """The runs between white space, normalized; a special token is one that starts with a line break."""
         if "<|" not in text:
-            return self.normalize(text).split(" ")
-        chunks: list[str] = []
-        for i, part in enumerate(self.around_special.split(text)):
-            if i % 2:
-                self.known["\n" + part] = (1, str(self.special[part]), part)  # no chunk holds white space
-                chunks.append("\n" + part)
-            else:
-                chunks += self.normalize(part).split(" ")
-        return chunks
+            return split_normalized(text)
+        parts = self.around_special.split(text)
+        return [c for i, part in enumerate(parts) for c in (["\n" + part] if i % 2 else split_normalized(part))]
+
+
+def split_normalized(text: str) -> list[str]:
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    text = text.lower()
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
+        return WHITE_SPACE.split(text)
+    return text.split()
 
 
 def round_trip(text: Column, vocabulary: str) -> Column:
