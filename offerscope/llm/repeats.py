@@ -277,9 +277,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, one_task: int = 50_000) -
     different surroundings are spread over many tasks.
     """
     texts = docs.select(row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.mapInArrow(_find_anchors(length), "row_key long, at int, anchor long, context long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = materialize(anchors.join(shared, "anchor"), "repeat-anchors")
+    anchors = materialize(
+        texts.mapInArrow(_find_anchors(length), "row_key long, at int, anchor long, context long"), "repeat-anchors"
+    )
+    # Written first, so that the join has no aggregation of its own and Spark can split a hot anchor.
+    shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-shared")
+    places = materialize(anchors.join(shared, "anchor"), "repeat-places")
     contexts = places.groupBy("anchor", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "at")).alias("place")
     )
