@@ -3,7 +3,7 @@
 Records hash into a fixed number of virtual slots, far more than there will
 ever be shards.  Only the bytes per slot are aggregated, and a small stored
 table says which shard holds which slot.  Rebalancing writes a new version of
-that table that moves as few slots as the sizes allow; records never rehash.
+that table that moves no more bytes than the sizes call for; records never rehash.
 
 Everything here is a DataFrame expression.  The slot table has at most
 ``slots`` rows whatever the data size, so it may be broadcast.

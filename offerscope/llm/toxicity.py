@@ -31,6 +31,7 @@ BUCKETS = 1 << 20
 BEGINNINGS = range(3, 8)
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_"
 DRIFT = 0.25
+NO_SEGMENT_WORDS = 10_000
 EULER_GAMMA = 0.5772156649015329
 SCORES = "score double, passages array<struct<first_word: int, last_word: int, evidence: double>>"
 
@@ -45,9 +46,13 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def evidence(self, segment_score: float, n_words: int) -> float:
-        """How far a segment beats what clean text of this length reaches by chance."""
-        return self.scale * segment_score - self.log_k - np.log(np.maximum(n_words, 1))
+    def evidence(self, segment_score, n_words):
+        """How far a segment beats what clean text of this length reaches by chance.
+
+        A text without any segment, however short, counts like a long one.
+        """
+        length = np.where(np.asarray(segment_score) > 0, np.maximum(n_words, 1), NO_SEGMENT_WORDS)
+        return self.scale * segment_score - self.log_k - np.log(length)
 
 
 def buckets(word: str) -> list[int]:
