@@ -20,6 +20,11 @@ def _no_commas(c: Column) -> Column:
     return F.replace(c, F.lit(","), F.lit(""))
 
 
+def strip(c: Column) -> Column:
+    """Text without white space of any kind at its ends (SQL's trim removes only spaces)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def finite(c: Column) -> Column:
     """NaN and infinities become NULL, so comparisons never see them."""
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
@@ -27,12 +32,12 @@ def finite(c: Column) -> Column:
 
 def strict_double(c: Column) -> Column:
     """Whole-string numeric conversion to DOUBLE; anything else is NULL."""
-    return finite((F.trim(c)).try_cast("double"))
+    return finite((strip(c)).try_cast("double"))
 
 
 def strict_int(c: Column) -> Column:
     """Whole-string conversion to INT; '4' reads, '4.5' and 'x' do not."""
-    return (F.trim(c)).try_cast("int")
+    return (strip(c)).try_cast("int")
 
 
 def money(c: Column) -> Column:
@@ -61,14 +66,14 @@ def memory_gb(c: Column) -> Column:
     Only a number with an optional GiB / GB unit reads; 'NA' or other units give NULL.
     """
     m = F.regexp_extract(
-        _no_commas(F.trim(c)), r"^(" + _NUMBER + r")\s*(?:GiB|GB)?$", 1
+        _no_commas(strip(c)), r"^(" + _NUMBER + r")\s*(?:GiB|GB)?$", 1
     )
     return F.when(m != F.lit(""), (m).try_cast("double"))
 
 
 def strict_money(c: Column) -> Column:
     """Whole-string conversion of a plain number to exact money."""
-    return (F.trim(c)).try_cast(MONEY)
+    return (strip(c)).try_cast(MONEY)
 
 
 def parse_errors(*checks: tuple[str, Column, Column]) -> Column:
@@ -100,7 +105,7 @@ def gpu_spec(c: Column) -> Column:
     The count is the first token without its last character; the model is the
     second token.  '1/6X A10' keeps the model and has a NULL count.
     """
-    tokens = F.split(F.trim(c), r"\s+")
+    tokens = F.split(strip(c), r"\s+")
     first = F.get(tokens, 0)
     count_text = F.regexp_replace(first, r".$", "")
     return F.struct(
@@ -115,7 +120,7 @@ def attr_value(attrs: Column, text: Column, key: Column) -> Column:
     result falls back to the trimmed 'default' attribute when present."""
     v = F.coalesce(F.try_element_at(attrs, key), text)
     dflt = F.try_element_at(attrs, F.lit("default"))
-    return F.when((v == F.lit("")) & dflt.isNotNull(), F.trim(dflt)).otherwise(v)
+    return F.when((v == F.lit("")) & dflt.isNotNull(), strip(dflt)).otherwise(v)
 
 
 def is_missing_price(v: Column) -> Column:

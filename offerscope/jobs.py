@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from offerscope.operators import batch as batch_ops
 from offerscope.operators import configure, freshness, search
 from offerscope.functions.lookups import GCP_REGION_CODES
+from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
 from offerscope.plans.pages import CapturedPages
 from offerscope.schemas import PROVIDERS
@@ -380,6 +381,11 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_json(spark, path, result.schema)
 
 
+def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored offers whose price moved from one catalog refresh to the next."""
+    return price_changes(table(spark, data_dir, "offer_price_log"))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -16,17 +16,15 @@ from offerscope.operators.search import (
 )
 from offerscope.schemas import MONEY
 
-# Reference tables (GPU options, rate cards) are broadcast only below this many
-# rows; they describe regions and models, not traffic, so they stay small.
-MAX_REFERENCE_ROWS = 100_000
+# GPU options and rate cards are broadcast up to this many rows; larger tables
+# of them join as Spark plans it, with the same result.
+MAX_BROADCAST_ROWS = 100_000
 
 
-def checked_broadcast(df: DataFrame, what: str, limit: int = MAX_REFERENCE_ROWS) -> DataFrame:
-    """Broadcast ``df`` after checking that it really is a small reference table."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows; more than {limit} is not a reference table")
-    return F.broadcast(df)
+def checked_broadcast(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it is small."""
+    small = df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(df) if small else df
 
 
 def money_times(price: Column, count: Column) -> Column:
@@ -81,7 +79,7 @@ def gpu_bundles(
         F.col("price_hr").alias("m_price"),
         F.col("spot_hr").alias("m_spot"),
     )
-    options = checked_broadcast(gpu_options(accelerators), "gpu options")
+    options = checked_broadcast(gpu_options(accelerators))
     return machines.join(options, "region").select(
         "provider",
         "machine_offer_id",
@@ -148,7 +146,7 @@ def quote_custom(
     base = (F.col("cpu_rate") * F.col("cpus") + F.col("ram_rate") * F.col("ram_gb"))
     high_memory = F.floor(F.try_divide(F.col("ram_gb"), F.col("cpus"))) > 8
 
-    plain = req.where(F.col("gpus") <= 0).join(checked_broadcast(cpu, "cpu rate cards"), how="cross")
+    plain = req.where(F.col("gpus") <= 0).join(checked_broadcast(cpu), how="cross")
     plain = plain.select(
         *ids, "region", "name", "type", "cpus", "ram_gb",
         F.lit(None).cast("int").alias("gpus"),
@@ -159,7 +157,7 @@ def quote_custom(
         F.lit(True).alias("meets_request"),
     )
 
-    with_gpu = req.where(F.col("gpus") > 0).join(checked_broadcast(paired, "paired rate cards"), how="cross")
+    with_gpu = req.where(F.col("gpus") > 0).join(checked_broadcast(paired), how="cross")
     count = _sized_count(F.col("gpus"), F.col("gpu_ram_gb"), F.col("card_ram_gb"), F.col("max_count"))
     with_gpu = with_gpu.withColumn("_count", count).withColumn(
         "_gpu_ram", (F.col("_count") * F.col("card_ram_gb")).cast("double")

@@ -40,9 +40,9 @@ def frame_kind(heading: Column) -> Column:
 
 def _clean_title(text: Column, provider: Column) -> Column:
     return (
-        F.when(provider == F.lit("azure"), F.trim(F.replace(text, F.lit("*"), F.lit(""))))
-        .when(provider == F.lit("gcp"), F.replace(F.trim(text), F.lit(" (USD)"), F.lit("")))
-        .otherwise(F.trim(text))
+        F.when(provider == F.lit("azure"), parsing.strip(F.replace(text, F.lit("*"), F.lit(""))))
+        .when(provider == F.lit("gcp"), F.replace(parsing.strip(text), F.lit(" (USD)"), F.lit("")))
+        .otherwise(parsing.strip(text))
     )
 
 
@@ -212,7 +212,9 @@ class CapturedPages:
     def azure_value(region: Column) -> Column:
         """The cell's value in ``region``: the data-amount price as written, else the text;
         'N/A' and blank markers become NULL."""
-        regional = F.from_json(F.col("data_amount"), _REGIONAL)["regional"]
+        # Numbers become text first: the JSON reader would rewrite 0.0960 as 0.096.
+        quoted = F.regexp_replace("data_amount", r'("\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])', '$1"$2"')
+        regional = F.from_json(quoted, _REGIONAL)["regional"]
         v = F.when(
             F.col("data_amount").isNotNull(), F.try_element_at(regional, region)
         ).otherwise(F.col("text"))
@@ -227,9 +229,7 @@ class CapturedPages:
         cells = self.azure_cells()
         if regions is None:
             page_regions = (
-                self.cells.where(
-                    (F.col("provider") == F.lit("azure")) & F.col("data_amount").isNotNull()
-                )
+                self.parsed.where("record = 'amount' and provider = 'azure'")
                 .select(
                     "url",
                     F.explode(F.map_keys(F.from_json("data_amount", _REGIONAL)["regional"])).alias("region"),

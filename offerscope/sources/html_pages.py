@@ -71,6 +71,7 @@ class _CellParser(HTMLParser):
         self.cells: list[tuple] = []
         self.tables: list[dict] = []
         self.n_tables = 0
+        self.amounts: set[str] = set()
 
     # -- table state -------------------------------------------------------
     def _table(self):
@@ -121,6 +122,7 @@ class _CellParser(HTMLParser):
 
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
+        self.amounts.update(v for k, v in attrs if k == "data-amount" and v)
         t = self._table()
         if tag == "table":
             skip = self.first_table_only and self.n_tables >= 1
@@ -156,7 +158,7 @@ class _CellParser(HTMLParser):
                 span = int(amap.get("rowspan", "1"))
             except ValueError:
                 span = 1
-            if span > 1:
+            if span > 1 and not header:
                 t["new_spans"][grid_col] = span - 1
             t["cell"] = {
                 "col": t["col"], "header": header, "attrs": amap, "text": [],
@@ -187,9 +189,9 @@ class _CellParser(HTMLParser):
             self._close_cell(t)
 
     def handle_data(self, data):
-        t = self._table()
-        if t is not None and t.get("cell") is not None:
-            t["cell"]["text"].append(data)
+        for t in self.tables:  # text of a nested table also belongs to the cell around it
+            if t["cell"] is not None:
+                t["cell"]["text"].append(data)
 
     def close(self):
         super().close()
@@ -198,33 +200,12 @@ class _CellParser(HTMLParser):
             self.tables.pop()
 
 
-def page_cells(url: str, html: str, first_table_only: bool) -> list[tuple]:
-    """Cell tuples of one page, in the column order of ``CELL_SCHEMA`` without url."""
+def parse_tables(html: str | None, first_table_only: bool) -> _CellParser:
+    """A parser that has read one page: its cells and every data-amount attribute on it."""
     parser = _CellParser(first_table_only)
     parser.feed(html or "")
     parser.close()
-    return parser.cells
-
-
-def _cells_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in CELL_SCHEMA.fields]
-    for batch in batches:
-        rows = []
-        for url, provider, html in zip(batch["url"], batch["provider"], batch["html"]):
-            for cell in page_cells(url, html, first_table_only=(provider == "gcp")):
-                rows.append((url, *cell))
-        yield pd.DataFrame(rows, columns=names)
-
-
-def table_cells(pages: DataFrame) -> DataFrame:
-    """One row per th / td cell of the given pages (url, provider, html).
-
-    Azure pages contribute every table, GCP pages their first one.  Besides
-    the documented cell columns, ``kind_idx``, ``grid_col`` and
-    ``row_covered`` describe the cell's place among its row's cells of the
-    same kind and in the table grid once row spans are placed.
-    """
-    return pages.select("url", "provider", "html").mapInPandas(_cells_batches, CELL_SCHEMA)
+    return parser
 
 
 class _SectionParser(HTMLParser):
@@ -289,21 +270,6 @@ def page_sections(url: str, html: str) -> list[tuple]:
     return [tuple(s) for s in parser.sections]
 
 
-def _section_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in SECTION_SCHEMA.fields]
-    for batch in batches:
-        rows = []
-        for url, html in zip(batch["url"], batch["html"]):
-            for s in page_sections(url, html):
-                rows.append((url, *s))
-        yield pd.DataFrame(rows, columns=names)
-
-
-def sections(pages: DataFrame) -> DataFrame:
-    """url, pos, tag, heading, frame_src for the article-body children of GCP index pages."""
-    return pages.select("url", "html").mapInPandas(_section_batches, SECTION_SCHEMA)
-
-
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("record", T.StringType()),
@@ -318,6 +284,7 @@ PARSED_SCHEMA = T.StructType(
 )
 
 _N_CELL = len(CELL_SCHEMA.fields) - 1
+AMOUNT = CELL_SCHEMA.fieldNames().index("data_amount") - 1
 _N_SECTION = len(SECTION_SCHEMA.fields) - 1
 
 
@@ -334,9 +301,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             page = (url, provider, fetched_at, copies, changed)
             rows.append(("page", *page, *no_cell, *no_section))
             html = html or ""
-            if "<t" in html:
-                for cell in page_cells(url, html, first_table_only=(provider == "gcp")):
-                    rows.append(("cell", *page, *cell, *no_section))
+            parser = parse_tables(html, first_table_only=(provider == "gcp"))
+            for cell in parser.cells:
+                rows.append(("cell", *page, *cell, *no_section))
+            for amount in sorted(parser.amounts) if provider == "azure" else ():
+                rows.append(("amount", *page, *no_cell[:AMOUNT], amount, *no_cell[AMOUNT + 1 :], *no_section))
             if provider == "gcp" and ARTICLE_BODY_CLASS in html:
                 for section in page_sections(url, html):
                     rows.append(("section", *page, *no_cell, *section))
@@ -344,10 +313,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def parse_pages(latest: DataFrame) -> DataFrame:
-    """One pass over the latest captures giving page, cell and section records.
+    """One pass over the latest captures giving page, cell, amount and section records.
 
     ``record`` is 'page' (one per capture, with its landing facts), 'cell'
-    (one per table cell: Azure pages give every table, GCP pages their first)
+    (one per table cell: Azure pages give every table, GCP pages their first),
+    'amount' (one per different data-amount attribute anywhere on an Azure page)
     or 'section' (one per article-body child of a GCP index page).  Every
     record repeats the page's url, provider and fetched_at.
     """

@@ -37,14 +37,15 @@ def parse_documents(offer_files: DataFrame) -> DataFrame:
         # Few large files: spread the documents so every core parses some.
         # With many input splits (the usual case at scale) nothing moves.
         offer_files = offer_files.repartition(width)
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The JSON reader ignores what follows a first value.  Within brackets it
+    # must be an array of one object, and members read as text fit any type.
+    members = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<products: string>>", strict)
+    parsed = F.coalesce((F.size(members) == 1) & F.get(members, 0).isNotNull(), F.lit(False))
     doc = F.from_json(
-        F.col("body"),
-        OFFER_DOCUMENT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return offer_files.withColumn("doc", doc).withColumn(
-        "parsed", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+        F.col("body"), OFFER_DOCUMENT_SCHEMA, {**strict, "columnNameOfCorruptRecord": "_corrupt_record"}
     )
+    return offer_files.withColumn("parsed", parsed).withColumn("doc", F.when(F.col("parsed"), doc))
 
 
 def quarantine(parsed_docs: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def quarantine(parsed_docs: DataFrame) -> DataFrame:
 def document_summary(parsed_docs: DataFrame) -> DataFrame:
     """doc_id, parsed, products, priced_skus for every landed document."""
     def count(c: Column) -> Column:
-        return F.when(F.col("parsed"), F.coalesce(F.size(c), F.lit(0)))
+        return F.when(F.col("parsed"), F.when(c.isNull(), 0).otherwise(F.size(c)))
 
     return parsed_docs.select(
         "doc_id",

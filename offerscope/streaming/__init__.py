@@ -20,11 +20,18 @@ def file_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A streaming DataFrame over the Parquet tables in ``folder`` matching ``file_glob``.
+
+    A table may be one file or a folder of part files, new ones included.  The
+    source expands a pattern at every trigger but lists a plain path as a
+    folder, so a plain name becomes a pattern that matches only itself.
+    """
+    if not any(c in file_glob for c in "*?[{"):
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def batch_folder(root: str, epoch_id: int) -> str:
