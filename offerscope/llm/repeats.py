@@ -283,8 +283,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, one_task: int = 50_000) -
     # Written first, so that the join has no aggregation of its own and Spark can split a hot anchor.
     shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-shared")
     places = materialize(anchors.join(shared, "anchor"), "repeat-places")
-    contexts = places.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "at")).alias("place")
+    contexts = materialize(
+        places.groupBy("anchor", "context").agg(
+            F.count("*").alias("n"), F.min(F.struct("row_key", "at")).alias("place")
+        ),
+        "repeat-surroundings",
     )
     whole = places.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select(
         "row_key",
