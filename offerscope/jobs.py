@@ -140,27 +140,14 @@ def quote_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_vs_fixed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request: the cheapest catalog price and the cheapest adequate quote."""
-    bs = _batch(spark, data_dir)
-    fixed = bs.cheapest()
-    quote_cols = ["cpus", "ram_gb", "gpus", "gpu_ram_gb"]
-    quote_shapes = bs.valid_requests.select(*quote_cols).distinct()
-    quotes = configure.quote_custom(
-        quote_shapes.withColumn("quote_key", F.concat_ws("|", *quote_cols)),
-        table(spark, data_dir, "cpu_rate_cards"),
-        table(spark, data_dir, "gpu_rate_cards"),
-        id_columns=("quote_key",),
+    fixed = _batch(spark, data_dir).cheapest()
+    custom = configure.cheapest_quotes(
+        fixed, table(spark, data_dir, "cpu_rate_cards"), table(spark, data_dir, "gpu_rate_cards"), keep=("cheapest_fixed",)
     )
-    best = quotes.where(F.col("meets_request")).groupBy("quote_key").agg(
-        F.min("price_hr").alias("cheapest_custom")
-    )
-    return (
-        fixed.withColumn("quote_key", F.concat_ws("|", *quote_cols))
-        .join(best, "quote_key", "left")
-        .select(
-            "request_id",
-            F.col("cheapest_fixed").cast("decimal(18,10)").alias("cheapest_fixed"),
-            F.col("cheapest_custom").cast("decimal(18,10)").alias("cheapest_custom"),
-        )
+    return custom.select(
+        "request_id",
+        F.col("cheapest_fixed").cast("decimal(18,10)").alias("cheapest_fixed"),
+        F.col("price_hr").alias("cheapest_custom"),
     )
 
 
@@ -302,18 +289,26 @@ def gcp_gpu_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_custom_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build-to-order quotes for every request from rates scraped out of GCP frames."""
-    prices = gcp.GcpPrices(_pages(spark, data_dir))
-    index = prices.frame_index.select("url", "index_url").distinct()
-    cpu_cards = prices.cpu_rate_cards.join(index, "url")
-    gpu_cards = prices.gpu_rate_cards.join(index, "url").drop("url")
-    return configure.quote_custom(
-        table(spark, data_dir, "search_requests"),
-        cpu_cards.drop("url"),
-        gpu_cards,
-        pair_keys=("index_url", "region"),
+    return configure.quote_custom(table(spark, data_dir, "search_requests"), *_page_cards(spark, data_dir), PAGE_CARD_KEYS)
+
+
+def cheapest_quote_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's cheapest adequate build-to-order quote, from rates scraped out of GCP frames."""
+    return configure.cheapest_quotes(
+        table(spark, data_dir, "search_requests"), *_page_cards(spark, data_dir), PAGE_CARD_KEYS
     )
 
 
+PAGE_CARD_KEYS = ("url", "region")
+
+
+def _page_cards(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """CPU cards by frame page, and for each such page the GPU cards listed beside it."""
+    prices = gcp.GcpPrices(_pages(spark, data_dir))
+    gpu_cards = prices.gpu_rate_cards.withColumnRenamed("url", "gpu_url")
+    return prices.cpu_rate_cards, gpu_cards.join(prices.gpu_pages_beside("custom"), "gpu_url").drop("gpu_url")
+
+
 # ---------------------------------------------------------------- whole catalog
 
 

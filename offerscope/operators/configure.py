@@ -15,6 +15,7 @@ from offerscope.operators.search import (
     DEFAULT_RAM_GB,
 )
 from offerscope.schemas import MONEY
+from offerscope.session import materialize
 
 # GPU options and rate cards are broadcast up to this many rows; larger tables
 # of them join as Spark plans it, with the same result.
@@ -132,8 +133,6 @@ def quote_custom(
     Both card tables are reference data: they are paired once, checked for
     size and broadcast, so the request table is streamed without a shuffle.
     """
-    req = request_values(requests, id_columns)
-    ids = list(id_columns)
     keys = list(pair_keys)
     cpu = cpu_cards.select(
         *keys,
@@ -143,6 +142,11 @@ def quote_custom(
     paired = cpu.join(
         gpu_cards.select(*keys, "gpu_name", "card_ram_gb", "max_count", "gpu_rate"), keys
     )
+    return _quotes(request_values(requests, id_columns), cpu, paired, list(id_columns))
+
+
+def _quotes(req: DataFrame, cpu: DataFrame, paired: DataFrame, ids: list[str]) -> DataFrame:
+    """Quotes of CPU cards for requests without GPUs, and of paired cards for those with."""
     base = (F.col("cpu_rate") * F.col("cpus") + F.col("ram_rate") * F.col("ram_gb"))
     high_memory = F.floor(F.try_divide(F.col("ram_gb"), F.col("cpus"))) > 8
 
@@ -174,3 +178,49 @@ def quote_custom(
         ),
     )
     return plain.unionByName(with_gpu)
+
+
+REQUESTED = ["cpus", "ram_gb", "gpus", "gpu_ram_gb"]
+
+
+def _distinct_rates(cards: DataFrame, rates: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One card for all that quote alike: the first by ``names``, nulls last."""
+    first = F.struct(*[part for n in names for part in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))])
+    return cards.groupBy(*rates).agg(F.min(first).alias("first")).select(*rates, *[f"first.{n}" for n in names])
+
+
+def cheapest_quotes(
+    requests: DataFrame,
+    cpu_cards: DataFrame,
+    gpu_cards: DataFrame,
+    pair_keys: Sequence[str] = ("region",),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """request_id, ``keep``, and the cheapest quote of ``quote_custom`` that meets each request.
+
+    Ties go to the first region, name, GPU name, count and memory.  A request
+    that no priced quote meets keeps its row, with nulls.
+
+    Requests that ask for the same are quoted once, and so are cards with the
+    same rates, so the work follows the different values on both sides rather
+    than requests x cards.
+    """
+    cpu = cpu_cards.select(*{*pair_keys, "region", "name"}, "cpu_rate", "ram_rate")
+    paired = cpu.join(gpu_cards.select(*pair_keys, "gpu_name", "card_ram_gb", "max_count", "gpu_rate"), list(pair_keys))
+    gpu_rates = ["cpu_rate", "ram_rate", "card_ram_gb", "max_count", "gpu_rate"]
+    plain = materialize(_distinct_rates(cpu, ["cpu_rate", "ram_rate"], ["region", "name"]), "cpu-rates")
+    paired = materialize(_distinct_rates(paired, gpu_rates, ["region", "name", "gpu_name"]), "gpu-rates")
+
+    asked = request_values(requests, ("request_id", *keep))
+    custom = F.lit("custom").alias("type")
+    different = asked.select(*REQUESTED).distinct().withColumn("asked", F.struct(*REQUESTED))
+    quotes = _quotes(different, plain.select("*", custom), paired.select("*", custom), ["asked"])
+    chosen = ["region", "name", "gpu_name", "gpus", "gpu_ram_gb"]
+    order = F.struct("price_hr", *[part for c in chosen for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    best = materialize(
+        quotes.where("meets_request and price_hr is not null").groupBy("asked").agg(F.min(order).alias("best")),
+        "cheapest-quotes",
+    ).select(*[F.col(f"asked.{c}") for c in REQUESTED], "best")
+    return asked.join(checked_broadcast(best), REQUESTED, "left").select(
+        "request_id", *keep, *[f"best.{c}" for c in ("region", "name", "gpus", "gpu_name", "gpu_ram_gb", "price_hr")]
+    )

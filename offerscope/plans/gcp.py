@@ -43,6 +43,12 @@ def _money_text(v: Column) -> Column:
     return F.when(v.startswith("$"), num).otherwise(v)
 
 
+def _price_text(price: Column) -> Column:
+    """A price in plain digits with at least four decimals."""
+    text = F.when(price == 0, F.lit("0.0000")).otherwise(price.cast("string"))
+    return F.regexp_replace(text, r"(\.[0-9]{4}[0-9]*?)0+$", "$1")
+
+
 @dataclass
 class GcpPrices:
     """GCP machines, GPU options, bundles and unit rates for the chosen regions."""
@@ -77,7 +83,8 @@ class GcpPrices:
     # -- machines ------------------------------------------------------------
 
     @cached_property
-    def machines_with_index(self) -> DataFrame:
+    def machines_by_page(self) -> DataFrame:
+        """Machine rows with the url of their frame page."""
         tables = self.pages.pricing_tables.where(F.col("kind") == F.lit("machine"))
         m = self._table_rows(tables)
         price_text = F.coalesce(_first("Price"), _first("Evaluative price"))
@@ -131,15 +138,11 @@ class GcpPrices:
                 ("ram_gb", F.col("raw_memory"), F.col("ram_gb")),
             ).alias("parse_errors"),
         )
-        refs = self.frame_index.where(F.col("kind") == F.lit("predefined")).select("url", "index_url")
-        return materialize(machines.join(refs.distinct(), "url"), "gcp_machines")
+        return materialize(machines, "gcp_machines")
 
     @property
     def machines(self) -> DataFrame:
-        """Machine rows once per frame page, even when several index pages embed it."""
-        m = self.machines_with_index
-        first_index = m.groupBy("url").agg(F.min("index_url").alias("index_url"))
-        return m.join(first_index, ["url", "index_url"], "left_semi").select(*CATALOG_COLUMNS)
+        return self.machines_by_page.select(*CATALOG_COLUMNS)
 
     # -- GPU options, bundles and rate cards ----------------------------------
 
@@ -165,30 +168,39 @@ class GcpPrices:
             F.array_max("counts").alias("max_count"), "gpu_rate",
         )
 
-    @cached_property
-    def gpu_options(self) -> DataFrame:
-        """index_url, region, model and one row per listed card count."""
-        frames = self.frame_index.where(F.col("kind") == F.lit("gpu")).select("url", "index_url").distinct()
-        return self.gpu_rows.join(frames, "url").select(
-            "index_url", "region", "gpu_name", "card_ram_gb", "gpu_rate", "gpu_spot_rate",
-            F.explode("counts").alias("count"),
-        )
+    def gpu_pages_beside(self, kind: str) -> DataFrame:
+        """url, gpu_url: frames of ``kind`` with every GPU frame on an index page they share, each pair once."""
+        gpu = self.frame_index.where(F.col("kind") == F.lit("gpu")).select(F.col("url").alias("gpu_url"), "index_url")
+        frames = self.frame_index.where(F.col("kind") == F.lit(kind)).select("url", "index_url")
+        return frames.join(gpu, "index_url").select("url", "gpu_url").distinct()
 
     @property
     def bundles(self) -> DataFrame:
-        """Every n1 machine of an index page with every GPU option of that page and region."""
-        return self.bundles_by_index.select(*CATALOG_COLUMNS)
+        """Every n1 machine with every GPU option of its region on the same index page."""
+        return self.bundles_by_page.select(*CATALOG_COLUMNS)
 
     @property
-    def bundles_by_index(self) -> DataFrame:
-        machines = self.machines_with_index.where(gpu_capable(self.machines_with_index, self.families))
-        o = self.gpu_options
+    def bundles_by_page(self) -> DataFrame:
+        machines = self.machines_by_page.where(gpu_capable(self.machines_by_page, self.families))
+        options = self.gpu_rows.withColumnRenamed("url", "gpu_url").select(
+            "gpu_url", "region", "gpu_name", "card_ram_gb", "gpu_rate", "gpu_spot_rate", F.explode("counts").alias("count")
+        )
         c = F.col("count")
-        joined = machines.drop("gpus", "gpu_name", "gpu_ram_gb").join(o, ["index_url", "region"])
+        price, spot = money_times(F.col("gpu_rate"), c), money_times(F.col("gpu_spot_rate"), c)
+        of_gpus = F.create_map(
+            F.lit("GPU Region"), F.col("region"),
+            F.lit("GPU Price ($/hr)"), _price_text(price),
+            F.lit("GPU Spot ($/hr)"), _price_text(spot),
+        )
+        joined = (
+            machines.drop("gpus", "gpu_name", "gpu_ram_gb")
+            .join(self.gpu_pages_beside("predefined"), "url")
+            .join(options, ["gpu_url", "region"])
+        )
         return joined.select(
-            "index_url",
+            "url",
             "provider",
-            "offer_id",
+            F.format_string("%s/%sx%s", "offer_id", "gpu_name", "count").alias("offer_id"),
             F.concat(F.col("name"), F.lit(" with GPU")).alias("name"),
             "region",
             "cpus",
@@ -197,9 +209,11 @@ class GcpPrices:
             c.cast("int").alias("gpus"),
             "gpu_name",
             (c * F.col("card_ram_gb")).cast("double").alias("gpu_ram_gb"),
-            (F.col("price_hr") + money_times(F.col("gpu_rate"), c)).cast(MONEY).alias("price_hr"),
-            (F.col("spot_hr") + money_times(F.col("gpu_spot_rate"), c)).cast(MONEY).alias("spot_hr"),
-            "attrs",
+            (F.col("price_hr") + price).cast(MONEY).alias("price_hr"),
+            (F.col("spot_hr") + spot).cast(MONEY).alias("spot_hr"),
+            F.map_concat(
+                F.map_filter("attrs", lambda k, v: ~k.startswith("GPU ")), F.map_filter(of_gpus, lambda k, v: v.isNotNull())
+            ).alias("attrs"),
             "fetched_at",
             "parse_errors",
         )
@@ -209,10 +223,9 @@ class GcpPrices:
         return self.machines.unionByName(self.bundles)
 
     @property
-    def catalog_by_index(self) -> DataFrame:
-        """index_url and the catalog rows each index page contributes."""
-        machines = self.machines_with_index.select("index_url", *CATALOG_COLUMNS)
-        return machines.unionByName(self.bundles_by_index)
+    def catalog_by_page(self) -> DataFrame:
+        """url and the catalog rows of the machines on that frame page."""
+        return self.machines_by_page.select("url", *CATALOG_COLUMNS).unionByName(self.bundles_by_page)
 
     @property
     def cpu_rate_cards(self) -> DataFrame:

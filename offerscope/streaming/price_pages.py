@@ -7,15 +7,15 @@ view is resolved when reading (merge on read):
   than every earlier accepted capture of that URL.  Exact repeats are never
   accepted.
 * ``frame_refs``: for every accepted GCP index page, the frame URLs it embeds.
-* ``groups`` and ``rows``: a *page group* is an Azure page, or a GCP index
-  page with its frames.  When a batch touches a group, the group's rows are
-  recomputed from the latest captures and written with the batch id; readers
-  keep, per group, only the rows of its newest batch.
-
-A batch only reads the state of the URLs it touches, so its cost follows the
-batch, not the history.  Frames that land before their index page are kept
-and picked up when the index page arrives; a newer frame capture re-computes
-every index page that embeds it.
+* ``groups`` and ``rows``: rows are grouped by the page that holds their
+  machines, an Azure page or a GCP frame.  When a batch touches a group, its
+  rows are recomputed from the latest captures and written with the batch id;
+  readers keep, per group, only the rows of its newest batch.
+
+A frame's rows also depend on the index pages that embed it and on the GPU
+frames beside it there, so a capture of any of these touches the group.  Frames
+that land before their index page are kept and picked up when it arrives; a
+frame under several index pages is still one group.
 """
 
 from __future__ import annotations
@@ -91,33 +91,40 @@ def process_batch(
     frames = CapturedPages(index_pages, base_url).frame_sections.select(
         F.col("url").alias("index_url"), "frame_url"
     )
-    marker = index_pages.select(F.col("url").alias("index_url"), F.lit(None).cast("string").alias("frame_url"))
+    marker = accepted.where(F.col("provider") == "gcp").select(
+        F.col("url").alias("index_url"), F.lit(None).cast("string").alias("frame_url")
+    )
     frames.unionByName(marker).write.mode("overwrite").parquet(batch_folder(refs_root, epoch_id))
 
-    refs = _current_refs(
-        _latest_before(read_batches(spark, refs_root, REF_SCHEMA), epoch_id, True)
-    )
+    ever = _latest_before(read_batches(spark, refs_root, REF_SCHEMA), epoch_id, True)
+    refs = _current_refs(ever).where(F.col("frame_url").isNotNull())
 
-    # 3. Page groups touched by the batch.
-    azure_groups = accepted.where(F.col("provider") == "azure").select(F.col("url").alias("group_key"))
-    gcp_direct = index_pages.select(F.col("url").alias("group_key"))
-    gcp_via_frames = refs.join(
-        accepted.select(F.col("url").alias("frame_url")), "frame_url"
-    ).select(F.col("index_url").alias("group_key"))
-    groups = azure_groups.unionByName(gcp_direct).unionByName(gcp_via_frames).distinct()
-    groups.write.mode("overwrite").parquet(batch_folder(f"{out_dir}/groups", epoch_id))
+    # 3. Groups touched by the batch: its own pages, and all frames that an accepted index page
+    # embeds or embedded, or that share an index page with an accepted frame.
+    landed = accepted.select("url")
+    indexes = landed.unionByName(
+        ever.join(landed.withColumnRenamed("url", "frame_url"), "frame_url").select(F.col("index_url").alias("url"))
+    ).distinct()
+    beside = ever.where(F.col("frame_url").isNotNull()).join(indexes.withColumnRenamed("url", "index_url"), "index_url")
+    groups = landed.unionByName(beside.select(F.col("frame_url").alias("url"))).distinct()
+    groups.withColumnRenamed("url", "group_key").write.mode("overwrite").parquet(
+        batch_folder(f"{out_dir}/groups", epoch_id)
+    )
     groups = spark.read.parquet(batch_folder(f"{out_dir}/groups", epoch_id))
 
     # 4. Latest captures of every page those groups need, then their rows.
-    group_refs = refs.join(groups.select(F.col("group_key").alias("index_url")), "index_url")
-    needed = groups.select(F.col("group_key").alias("url")).unionByName(
-        group_refs.where(F.col("frame_url").isNotNull()).select(F.col("frame_url").alias("url"))
-    ).distinct()
+    embedding = refs.join(groups.withColumnRenamed("group_key", "frame_url"), "frame_url").select("index_url").distinct()
+    needed = (
+        groups.select(F.col("group_key").alias("url"))
+        .unionByName(embedding.select(F.col("index_url").alias("url")))
+        .unionByName(refs.join(embedding, "index_url").select(F.col("frame_url").alias("url")))
+        .distinct()
+    )
     all_captures = _latest_before(read_batches(spark, captures_root, PAGE_SCHEMA), epoch_id, True)
     pages = _latest_per_url(all_captures.join(needed, "url", "left_semi"))
     captured = CapturedPages(pages, base_url)
     azure_rows = azure.azure_catalog(captured, keep_url=True).withColumnRenamed("url", "group_key")
-    gcp_rows = gcp.GcpPrices(captured).catalog_by_index.withColumnRenamed("index_url", "group_key")
+    gcp_rows = gcp.GcpPrices(captured).catalog_by_page.withColumnRenamed("url", "group_key")
     rows = azure_rows.select("group_key", *CATALOG_COLUMNS).unionByName(
         gcp_rows.select("group_key", *CATALOG_COLUMNS)
     ).join(groups, "group_key", "left_semi")

@@ -10,7 +10,9 @@ import pytest
 from offerscope import jobs
 from offerscope.operators import configure
 from offerscope.operators.price_changes import price_changes
+from offerscope.plans.gcp import GcpPrices
 from offerscope.plans.pages import CapturedPages
+from offerscope.streaming import price_pages as pages_stream
 from offerscope.sources import offer_documents, store
 from tests.frames import assert_same_rows
 
@@ -129,3 +131,65 @@ def test_price_changes_compare_neighbouring_entries(spark):
     rows = price_changes(spark.createDataFrame(log, schema + ", price_hr decimal(18,10), spot_hr decimal(18,10)"))
     found = {(r.provider, r.previous_refreshed_at, r.refreshed_at, r.price_change, r.spot_change) for r in rows.collect()}
     assert found == {("AWS", day(7), day(21), Decimal(-1), None), ("GCP", day(7), day(14), None, Decimal(-1))}
+
+
+def shared_frame_pages():
+    """Two index pages that embed the same machine, custom and GPU frames."""
+    base = "https://gcp-prices.example"
+    sections = "".join(
+        f'<h2 data-text="{heading}">x</h2><p><iframe src="/{frame}"></iframe></p>'
+        for heading, frame in (("Standard", "std"), ("N1 custom", "cus"), ("GPUs", "gpu"))
+    )
+    index = f'<div class="devsite-article-body">{sections}</div>'
+    titles = {
+        "std": ("Machine type", "vCPUs", "Memory", "Price", "Preemptible price"),
+        "cus": ("Item", "On-demand price"),
+        "gpu": ("Model", "GPUs", "GPU memory", "GPU price", "Preemptible GPU price"),
+    }
+    cells = {
+        "std": [("n1-standard-1", "1", "4GB", "$0.05", "$0.01")],
+        "cus": [("Custom vCPUs", "$0.03"), ("Memory", "$0.01")],
+        "gpu": [("T4", "2 GPUs", "16 GB", "$0.35", "$0.10")],
+    }
+    def row(tag, values):
+        return "<tr>" + "".join(f"<{tag}>{v}</{tag}>" for v in values) + "</tr>"
+
+    rows = [(f"{base}/index{i}", "gcp", index, NOW) for i in (1, 2)]
+    for frame, names in titles.items():
+        html = "<table>" + row("th", names) + "".join(row("td", values) for values in cells[frame]) + "</table>"
+        rows.append((f"{base}/{frame}", "gcp", html, NOW))
+    return rows
+
+
+def test_frames_on_two_index_pages_count_once(spark, tmp_path):
+    pages = spark.createDataFrame(shared_frame_pages(), PAGE)
+    prices = GcpPrices(CapturedPages(pages))
+    (machine,), (bundle,) = prices.machines.collect(), prices.bundles.collect()
+    assert (bundle.gpus, bundle.gpu_ram_gb, bundle.price_hr, bundle.spot_hr) == (2, 32.0, Decimal("0.75"), Decimal("0.21"))
+    assert bundle.offer_id == machine.offer_id + "/T4x2"
+    assert bundle.attrs == {"GPU Region": "us-east1", "GPU Price ($/hr)": "0.7000", "GPU Spot ($/hr)": "0.2000"}
+
+    folder = str(tmp_path)
+    pages.repartition(5).write.parquet(f"{folder}/price_pages.parquet")
+    out = f"{folder}/out"
+    pages_stream.start(spark, folder, out, file_glob="price_pages.parquet", max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(pages_stream.read_catalog(spark, out), prices.catalog)
+
+    asked = [(1, 4, 8, 0, 10), (2, 4, 8, 1, 20), (3, 4, 8, 3, 10)]
+    spark.createDataFrame(asked, "request_id long, cpus int, ram_gb int, gpus int, gpu_ram_gb int").write.parquet(
+        f"{folder}/search_requests.parquet"
+    )
+    assert jobs.quote_custom_from_pages(spark, folder).count() == 3
+    best = {r.request_id: (r.name, r.gpus, r.gpu_ram_gb, r.price_hr) for r in jobs.cheapest_quote_from_pages(spark, folder).collect()}
+    assert best == {
+        1: ("N1 custom", None, None, Decimal("0.2")),
+        2: ("N1 custom", 2, 32.0, Decimal("0.9")),
+        3: (None, None, None, None),
+    }
+
+
+def test_the_cheapest_quote_is_the_least_of_all(spark, sf0001):
+    best = jobs.cheapest_quote_from_pages(spark, sf0001).select("request_id", "price_hr")
+    every = jobs.quote_custom_from_pages(spark, sf0001).where("meets_request").groupBy("request_id").agg({"price_hr": "min"})
+    requests = jobs.table(spark, sf0001, "search_requests").select("request_id")
+    assert_same_rows(best, requests.join(every.toDF("request_id", "price_hr"), "request_id", "left"))
