@@ -104,6 +104,12 @@ def batch_search_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir, legacy=True).results()
 
 
+def batch_search_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request answered within each region of the catalog."""
+    offers = table(spark, data_dir, "offers").where("region is not null")
+    return batch_ops.BatchSearch(offers, table(spark, data_dir, "search_requests"), by=("region",)).results()
+
+
 def batch_cheapest_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid request, the cheapest offers of each provider."""
     return _batch(spark, data_dir).per_provider()

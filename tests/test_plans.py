@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offerscope import jobs
-from offerscope.operators.batch import SPEC_COLUMNS, BatchSearch, ranked_offers
+from offerscope.operators.batch import GROUP_COLUMNS, SPEC_COLUMNS, BatchSearch, ranked_offers
 
 
 def _formatted(df) -> str:
@@ -53,7 +53,7 @@ def test_banded_and_salted_joins_equal_broadcast_joins(spark, data_root, scale,
     assert "_salt" in _formatted(spread.results())
     assert "_salt" in _formatted(spread.matches)
     assert spread.shapes.where(F.col("requests") > 2).count() > 0
-    group_keys = ["basis", "validity", *[f"g_{k}" for k in SPEC_COLUMNS]]
+    group_keys = ["basis", "validity", *[f"g_{k}" for k in GROUP_COLUMNS]]
     assert spread.group_pairs.groupBy(*group_keys).count().where(F.col("count") > 2).count() > 0
     for name in ("results", "per_provider", "unmatched", "cheapest"):
         want = getattr(plain, name)().collect()
@@ -73,3 +73,25 @@ def test_ranked_once_catalog_gives_the_same_answers(spark, data_root, scale):
     got = BatchSearch(offers, requests, ranked=ranked).results().select(*cols).collect()
     assert len(want) > 0
     assert sorted(got) == sorted(want)
+
+
+def test_sizes_between_requested_ones_add_no_groups(spark, data_root):
+    offers = jobs.table(spark, f"{data_root}/sf0.001", "offers")
+    requests = jobs.table(spark, f"{data_root}/sf0.001", "search_requests").where("coalesce(cpus, 4) <> 5")
+    between = offers.where("cpus = 4").withColumn("cpus", F.lit(5.0))
+    more = BatchSearch(offers.unionByName(between), requests)
+    assert between.count() > 0
+    assert more.group_count == BatchSearch(offers, requests).group_count
+
+
+def test_answers_by_region_equal_searches_of_each_region(spark, data_root):
+    folder = f"{data_root}/odd"
+    offers, requests = jobs.table(spark, folder, "offers"), jobs.table(spark, folder, "search_requests")
+    found = jobs.batch_search_by_region(spark, folder).collect()
+    regions = [r.region for r in offers.where("region is not null").groupBy("region").count().orderBy("count", "region").collect()]
+    assert {r.region for r in found} <= set(regions)
+    for region in regions[-3:]:
+        alone = BatchSearch(offers.where(F.col("region") == region), requests).results().collect()
+        assert alone and sorted(tuple(r) for r in alone) == sorted(
+            (r.request_id, r.rank, r.provider, r.offer_id, r.price) for r in found if r.region == region
+        )
