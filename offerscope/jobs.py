@@ -18,6 +18,7 @@ from offerscope.functions.lookups import GCP_REGION_CODES
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
 from offerscope.plans.pages import CapturedPages
+from offerscope.plans.storage import storage_prices as current_storage_prices
 from offerscope.schemas import PROVIDERS
 from offerscope.session import run_dir
 from offerscope.sources import offer_documents, store
@@ -204,6 +205,11 @@ def aws_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return aws.aws_catalog(table(spark, data_dir, "offer_files"))
 
 
+def storage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current storage prices per location, usage type and unit."""
+    return current_storage_prices(table(spark, data_dir, "offer_files"))
+
+
 # ---------------------------------------------------------------- captured pages
 
 

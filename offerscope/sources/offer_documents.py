@@ -155,7 +155,7 @@ def priced_products(parsed_docs: DataFrame) -> DataFrame:
 
     A product without on-demand terms gives one row with NULL dimension
     fields.  Columns: doc_id, landed_at, sku, product (struct), term_key,
-    dimension_key, price_per_unit.
+    dimension_key, unit, price_per_unit.
     """
     products_map = F.coalesce(F.col("doc.products"), F.create_map().cast(_EMPTY_PRODUCTS))
     paired = F.map_zip_with(
@@ -185,6 +185,7 @@ def priced_products(parsed_docs: DataFrame) -> DataFrame:
             "product",
             F.col("d.term_key").alias("term_key"),
             F.col("d.dimension_key").alias("dimension_key"),
+            F.col("d.unit").alias("unit"),
             F.col("d.price_per_unit").alias("price_per_unit"),
         )
     )

@@ -1,6 +1,7 @@
 """Valid and invalid forms of the landed inputs, written by hand, with the rows they must give."""
 
 import datetime as dt
+import json
 import shutil
 import tempfile
 from decimal import Decimal
@@ -12,6 +13,7 @@ from offerscope.operators import configure
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans.gcp import GcpPrices
 from offerscope.plans.pages import CapturedPages
+from offerscope.plans.storage import storage_prices
 from offerscope.streaming import price_pages as pages_stream
 from offerscope.sources import offer_documents, store
 from tests.frames import assert_same_rows
@@ -193,3 +195,26 @@ def test_the_cheapest_quote_is_the_least_of_all(spark, sf0001):
     every = jobs.quote_custom_from_pages(spark, sf0001).where("meets_request").groupBy("request_id").agg({"price_hr": "min"})
     requests = jobs.table(spark, sf0001, "search_requests").select("request_id")
     assert_same_rows(best, requests.join(every.toDF("request_id", "price_hr"), "request_id", "left"))
+
+
+def test_storage_prices_come_from_the_latest_documents(spark):
+    def body(prices, family="Storage", **attributes):
+        dimensions = {str(i): {"unit": "GB-Mo", "pricePerUnit": {"USD": p}} for i, p in enumerate(prices)}
+        product = {"sku": "S", "productFamily": family, "attributes": attributes}
+        return json.dumps({"products": {"S": product}, "terms": {"OnDemand": {"S": {"t": {"priceDimensions": dimensions}}}}})
+
+    later = NOW + dt.timedelta(days=1)
+    bodies = [
+        (NOW, body(["0.5"], location="X", usagetype="u")),
+        (later, body(["0.10", "0.2", "0", "free"], location="X", usagetype="u")),
+        (later, body(["0.3"], location="X", usagetype="u")),
+        (later, body(["0"], usagetype="u")),
+        (NOW, body(["0.7"], usagetype="u")),
+        (later, body(["9"], family="Compute Instance", location="X", usagetype="u")),
+        (later, body(["8"], location="X", usagetype="u")[:-1]),
+    ]
+    files = spark.createDataFrame([(str(i), "p", "r", at, text) for i, (at, text) in enumerate(bodies)],
+                                  "doc_id string, source_path string, region_code string, landed_at timestamp, body string")
+    assert {tuple(r) for r in storage_prices(files).collect()} == {
+        ("X", "u", "GB-Mo", later, Decimal("0.1"), Decimal("0.3")), (None, "u", "GB-Mo", NOW, Decimal("0.7"), Decimal("0.7")),
+    }
