@@ -141,6 +141,9 @@ def parse_record(member: bytes) -> tuple:
     return record_id, fields["WARC-Type"], refers_to, size, digest, None if revisit else payload
 
 
+BYTES_PER_TASK = 64 << 20
+
+
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records of the given index rows; a revisit has no payload of its own."""
 
@@ -157,8 +160,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records), types)], names=names)
 
     places = index.select("archive", "offset", "length")
+    # A stated number of tasks: Spark would merge them by the size of the index, which is far below that of the records.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // BYTES_PER_TASK))
     return (
-        places.repartitionByRange("archive", "offset")
+        places.repartitionByRange(tasks, "archive", "offset")
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(read, RECORD_SCHEMA)
     )
