@@ -248,9 +248,8 @@ def _scan_anchors(length: int):
 def _spans_of_many(contexts: DataFrame, length: int) -> DataFrame:
     """The same for anchors with too many different surroundings for one task: every window counted by its hash."""
     back = F.explode(F.sequence(F.lit(0), F.length("before"))).alias("back")
-    window = F.xxhash64(
-        "anchor", "back", F.expr("right(before, back)"), F.expr(f"substring(after, 1, {length} - back)")
-    )
+    left = F.expr("substring(before, length(before) - back + 1, back)")  # right() would count characters
+    window = F.xxhash64("anchor", "back", left, F.expr(f"substring(after, 1, {length} - back)"))
     windows = (
         contexts.select("*", back).where(F.length("after") + F.col("back") >= length).withColumn("window", window)
     )

@@ -43,6 +43,8 @@ def docs(spark):
     texts = [None, "", " \n\t ", "one", long, long[:-5] + "x", words(3, 80), words(3, 80), "é ß 日本 " + words(4, 70)]
     texts += [f"{words(10 + i, 20)} {passage} {words(50 + i, 20)}" for i in range(5)]
     texts += ["ab" * 400, "ab" * 130 + words(5, 20), passage + passage]
+    cyrillic = words(6, 30).translate({97 + i: 0x430 + i for i in range(26)})
+    texts += [f"{words(90 + i, 50)} {cyrillic} {words(100 + i, 50)}" for i in range(4)]
     rows = [(i, t, ("en", None)[i % 2], "src", "x", None) for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[6], (None, "nameless", None, None, None, None)], DOC)
 
