@@ -1,7 +1,7 @@
 """A text corpus made ready for training, in five stages over its documents.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps;
-the last returns where their tokens lie in packed sequences.
+the last returns their tokens and where these lie in packed sequences.
 """
 
 from __future__ import annotations

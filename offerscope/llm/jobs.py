@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,21 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
+def ids_crc32(ids: Column) -> Column:
+    """The CRC-32 of each list of token ids, as unsigned little-endian numbers of four bytes."""
+
+    @F.pandas_udf("long")
+    def checked(lists: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(x.astype("<u4")) for x in lists], dtype="int64")
+
+    return checked(ids)
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 256 to 2048."""
-    return packing.pack_documents(_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"))
+    """Pack the tokens of all documents into sequences of 256 to 2048; each piece's ids are given as their CRC."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"))
+    crc = ids_crc32(F.col("ids")).alias("ids_crc32")
+    return packed.select(*[crc if name == "ids" else name for name in packed.columns])
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,11 @@ only the pieces still waiting for a sequence.
 from __future__ import annotations
 
 import struct
-import zlib
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -111,7 +111,7 @@ def balanced_steps(sequences: list[list[Piece]], steps: int) -> list[int]:
 
 
 SCHEMA = (
-    "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long,"
+    "doc_id {}, start long, length long, ids array<int>, doc_tokens long,"
     " sequence_id long, offset long, tier int, step_id long"
 )
 
@@ -132,13 +132,13 @@ def _pack_task(
             for pieces, step in zip(sequences, balanced_steps(sequences, steps)):
                 offset = 0
                 for p in pieces:
-                    row = (p.doc_id, p.start, p.length, zlib.crc32(p.ids), p.doc_tokens)
+                    row = (p.doc_id, p.start, p.length, np.frombuffer(p.ids, "<i4"), p.doc_tokens)
                     for column, value in zip(columns, (*row, first_id + n_sequences, offset, tier, first_id + n_steps + step)):
                         column.append(value)
                     offset += p.length
                 n_sequences += 1
             n_steps += steps
-            types = [doc_type, *[pa.int64()] * 6, pa.int32(), pa.int64()]
+            types = [doc_type, *[pa.int64()] * 2, pa.list_(pa.int32()), *[pa.int64()] * 3, pa.int32(), pa.int64()]
             names = [part.split()[0] for part in SCHEMA.split(",")]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -168,12 +168,13 @@ def _pack_task(
 def pack_documents(
     docs: DataFrame, vocabulary: str, end_id: int = 1, tiers: tuple[int, ...] = TIERS, step_tokens: int = 1 << 15
 ) -> DataFrame:
-    """Where the tokens of every document lie: one row for each piece of it in a sequence.
+    """The tokens of every document and where they lie: one row for each piece of it in a sequence.
 
     ``vocabulary`` is the JSON text of a byte-level BPE; ``end_id`` follows each
     document, so a null or empty text is one token.  ``tiers`` are the sequence
     lengths in rising order.  start and length count the document's tokens,
-    offset those before the piece in its sequence; ids_crc32 checks its ids.
+    offset those before the piece in its sequence.  The ids of a sequence's
+    pieces, joined in the order of their offsets, are the sequence.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _pack_task(vocabulary, end_id, tiers, step_tokens), SCHEMA.format(docs.schema["doc_id"].dataType.simpleString())

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from offerscope.llm import (
     html_text,
+    jobs,
     neighbours,
     packing,
     quality_rules,
@@ -180,7 +181,7 @@ def test_packed_pieces_hold_every_token_once(docs, no_docs):
         ids, at = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4"), 0
         for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
-            assert r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
+            assert r.ids == ids[at : at + r.length].tolist()
             at += r.length
         assert at == len(ids)
     used = Counter()
@@ -189,6 +190,8 @@ def test_packed_pieces_hold_every_token_once(docs, no_docs):
         used[r.sequence_id] += r.length
     assert max(used.values()) <= 2048
     assert packing.pack_documents(no_docs, vocabulary).count() == 0
+    digests = packing.pack_documents(docs.limit(5), vocabulary).select("ids", jobs.ids_crc32(F.col("ids"))).collect()
+    assert digests and all(crc == zlib.crc32(np.array(ids, "<u4").tobytes()) for ids, crc in digests)
 
 
 @needs_tokenizers
