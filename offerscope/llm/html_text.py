@@ -27,6 +27,7 @@ START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style template title noscript iframe noembed noframes datalist select textarea object".split())
+IN_HEAD = set("title meta link base script style noscript template".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set(
     "html body div section article header footer main nav aside address form fieldset legend details summary"
@@ -58,6 +59,9 @@ def parse(page: str) -> Node:
     while match := MARKUP.match(page, at):
         at = match.end()
         closing, tag, attributes, text = match.groups()
+        if open_nodes[-1].tag == "head" and not closing:
+            if tag and tag.lower() not in IN_HEAD or text and not html.unescape(text).isspace():
+                open_nodes.pop()  # what may not stand in the head begins the body
         if text:
             open_nodes[-1].children.append(html.unescape(text))
         elif tag:

@@ -218,6 +218,15 @@ def test_page_text_is_laid_out():
         assert isinstance(html_text.render(html_text.parse(odd)), str)
 
 
+def test_page_text_needs_no_end_of_head():
+    for page in (
+        "<html><head><title>T</title><p>Text",
+        "<head>\n<meta charset=utf-8><style>p {}</style>\n<noscript><img src=x></noscript> Text",
+        "<head><link rel=icon><div>Text</div></head>",
+    ):
+        assert html_text.render(html_text.parse(page)) == "Text"
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     rows = [(3, "http://a/ b", "<p>é"), (1, None, "<p>é"), (2, "http://c", None), (5, "x", ""), (4, "y\r\nz", "<i>\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
