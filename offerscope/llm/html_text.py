@@ -18,15 +18,12 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL
 )
-HIDDEN_BY = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|(?:^|\s)style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)",
-    re.IGNORECASE,
-)
-WIDE = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.IGNORECASE)
-START = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
+SHOWN_BY = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
+NUMBER = re.compile(r"\s*(\d{1,9})")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = set("head script style template title noscript iframe noembed noframes datalist select textarea object".split())
+UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object".split())
 IN_HEAD = set("title meta link base script style noscript template".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set(
@@ -42,6 +39,9 @@ ENDS = {
     "tr": ({"tr", "td", "th", "p"}, {"table"}),
     **{tag: ({"tr", "td", "th", "p", "thead", "tbody", "tfoot"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    **{tag: ({"select"}, set()) for tag in ("select", "input", "textarea")},
 }
 
 
@@ -49,7 +49,22 @@ class Node:
     __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.children = tag, []
+        self.attributes: dict[str, str] = {}
+        for name, *values in ATTRIBUTE.findall(attributes):
+            self.attributes.setdefault(name.lower(), html.unescape("".join(values)))
+
+    def number(self, name: str, default: int) -> int:
+        found = NUMBER.match(self.attributes.get(name, ""))
+        return int(found[1]) if found else default
+
+    def hidden(self) -> bool:
+        if not self.attributes:
+            return False
+        style = {name.lower(): value.lower() for name, value in SHOWN_BY.findall(self.attributes.get("style", ""))}
+        return (
+            "hidden" in self.attributes or style.get("display") == "none" or style.get("visibility") == "hidden"
+        )
 
 
 def parse(page: str) -> Node:
@@ -86,12 +101,39 @@ def parse(page: str) -> Node:
             open_nodes[-1].children.append(node)
             if tag in RAW:
                 end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
-                at = end.start() if end else len(page)
+                content, at = at, end.start() if end else len(page)
+                if tag == "textarea" and page[content:at].strip():
+                    node.children.append(html.unescape(page[content:at]))
             if tag not in VOID and not attributes.endswith("/"):
                 open_nodes.append(node)
     return root
 
 
+def shown_options(select: Node) -> list[Node | str]:
+    """What a select shows before it is opened: the chosen option, or every line of a list box."""
+    listed = "multiple" in select.attributes or select.number("size", 1) > 1
+    options: list[tuple[Node, bool, bool]] = []  # line, disabled, selected
+    todo = [(select, False)]
+    while todo:
+        node, disabled = todo.pop()
+        if node is not select and listed and node.hidden():
+            continue
+        label = node.attributes.get("label")
+        if node.tag in ("option", "optgroup"):
+            disabled = disabled or "disabled" in node.attributes
+            line = Node("div")
+            line.children = [label] if label else node.children if node.tag == "option" else []
+            if node.tag == "option" or listed:
+                options.append((line, disabled, "selected" in node.attributes))
+        if node.tag != "option":
+            todo += [(child, disabled) for child in reversed(node.children) if isinstance(child, Node)]
+    if listed:
+        return [line for line, _, _ in options]
+    chosen = [line for line, _, selected in options if selected][-1:]
+    chosen = chosen or [line for line, disabled, _ in options if not disabled][:1]
+    return [" ", *chosen[0].children, " "] if chosen else []
+
+
 class Flow:
     """Text under way: words are joined by single spaces, and asked-for line breaks wait for the next word."""
 
@@ -145,10 +187,11 @@ def render(root: Node) -> str:
             continue
         tag = node.tag
         if entering:
-            if tag in UNSEEN or node.attributes and HIDDEN_BY.search(node.attributes):
+            if tag in UNSEEN or node.hidden():
                 continue
             todo.append((node, False))
-            todo += [(child, True) for child in reversed(node.children)]
+            children = shown_options(node) if tag == "select" else node.children
+            todo += [(child, True) for child in reversed(children)]
         nested = tag in ("ul", "ol") and len(lists) > (0 if entering else 1)
         if tag == "br":
             if entering:
@@ -157,8 +200,7 @@ def render(root: Node) -> str:
             flow.line(2 if tag in PARAGRAPHS and not nested else 1)
         if tag in ("ul", "ol"):
             if entering:
-                start = START.search(node.attributes)
-                lists.append((int(start[1]) if start else 1) if tag == "ol" else None)
+                lists.append(node.number("start", 1) if tag == "ol" else None)
             else:
                 lists.pop()
         elif tag == "li" and entering:
@@ -166,8 +208,9 @@ def render(root: Node) -> str:
             flow.write("  " * (len(lists) - 1) + ("- " if number is None else f"{number}. "))
             if number is not None:
                 lists[-1] = number + 1
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             preformatted += 1 if entering else -1
+            flow.space = flow.space or tag == "textarea"
         elif tag == "table":
             if entering:
                 tables.append([])
@@ -181,10 +224,9 @@ def render(root: Node) -> str:
                 flows.append(Flow())
             else:
                 cell = " ".join(flows.pop().text().split())
-                wide = WIDE.search(node.attributes)
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1] += [cell] + [""] * (min(int(wide[1]), 100) - 1 if wide else 0)
+                tables[-1][-1] += [cell] + [""] * (min(node.number("colspan", 1), 100) - 1)
     return flows[0].text()
 
 

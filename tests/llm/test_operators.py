@@ -227,6 +227,19 @@ def test_page_text_needs_no_end_of_head():
         assert html_text.render(html_text.parse(page)) == "Text"
 
 
+def test_page_text_is_hidden_by_attributes_alone():
+    for page, text in {
+        '<body class="home hidden js"><a title="a hidden gem" data-x=hidden>gem</a>': "gem",
+        """<p style="backface-visibility: hidden">a<p title='style="display:none"'>b<p STYLE=display:none>no""": "a\n\nb",
+        "<p hidden=''>no<p/hidden>no<p style='color: red; visibility : hidden'>no<p>a": "a",
+        "Note<textarea rows=2>a &lt;b>\n  c</textarea>end": "Note a <b>\n  c end",
+        "Size<select><option>S<option selected>M<option>L</select>end": "Size M end",
+        "<select><option disabled>no<optgroup label=no><option>S &amp; T<option>L</select>": "S & T",
+        "<select multiple><option>S<option hidden>no<option label=M>no</select>": "S\nM",
+    }.items():
+        assert html_text.render(html_text.parse(page)) == text
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     rows = [(3, "http://a/ b", "<p>é"), (1, None, "<p>é"), (2, "http://c", None), (5, "x", ""), (4, "y\r\nz", "<i>\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
