@@ -135,9 +135,18 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document with the word-level BPE and decode it again."""
+    """Encode every document with the word-level BPE and decode it again; ids and text are given as their SHA-256."""
     trip = word_bpe.round_trip(F.col("text"), read_vocabulary("word_bpe_49k.json"))
-    return _table(spark, folder, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    return (
+        _table(spark, folder, "documents")
+        .select("doc_id", trip.alias("trip"))
+        .select(
+            "doc_id",
+            "trip.n_tokens",
+            F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        )
+    )
 
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,9 @@ class WordBpe:
                 out.append((ids.count(" ") + 1 if ids else 0, ids, text))
         return out
 
+    def decode(self, ids: list[int]) -> str:
+        return " ".join(map(self.tokens.__getitem__, ids))
+
     def _chunks(self, text: str) -> list[str]:
         """The runs between white space, normalized; a special token is one that starts with a line break."""
         if "<|" not in text:
@@ -157,16 +160,30 @@ def split_normalized(text: str) -> list[str]:
     return text.split()
 
 
+def _bpe(vocabulary: str) -> WordBpe:
+    return per_worker("word_bpe_" + hashlib.md5(vocabulary.encode()).hexdigest(), lambda: WordBpe(vocabulary))
+
+
 def round_trip(text: Column, vocabulary: str) -> Column:
-    """n_tokens, ids_sha256 (of the decimal ids) and decoded_sha256 for each text; null counts as empty."""
+    """n_tokens, ids and the text they decode to for each text; null counts as empty."""
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf("n_tokens long, ids array<int>, decoded string")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        bpe = per_worker("word_bpe_" + hashlib.md5(vocabulary.encode()).hexdigest(), lambda: WordBpe(vocabulary))
         rows = [
-            (n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-            for n, ids, decoded in bpe.encode([t or "" for t in texts])
+            (n, np.fromstring(ids, np.int32, sep=" "), text)
+            for n, ids, text in _bpe(vocabulary).encode([t or "" for t in texts])
         ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
 
     return encoded(text)
+
+
+def decoded(ids: Column, vocabulary: str) -> Column:
+    """The text of each list of token ids; null stays null."""
+
+    @F.pandas_udf("string")
+    def texts(lists: pd.Series) -> pd.Series:
+        bpe = _bpe(vocabulary)
+        return pd.Series([None if ids is None else bpe.decode(ids.tolist()) for ids in lists], dtype=object)
+
+    return texts(ids)

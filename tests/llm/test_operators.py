@@ -207,6 +207,17 @@ def test_word_encoding_equals_the_library():
     assert json.loads(vocabulary)["model"]["end_of_word_suffix"] == word_bpe.WORD_END
 
 
+@needs_tokenizers
+def test_word_ids_and_their_text_are_columns(docs):
+    vocabulary = (TOKENIZERS / "word_bpe_49k.json").read_text()
+    library = Tokenizer.from_str(vocabulary)
+    trip = docs.select("text", word_bpe.round_trip(F.col("text"), vocabulary).alias("trip")).select("text", "trip.*")
+    for r in trip.withColumn("again", word_bpe.decoded(F.col("ids"), vocabulary)).collect():
+        expected = library.encode(r.text or "", add_special_tokens=False).ids
+        assert (r.ids, r.n_tokens) == (expected, len(expected))
+        assert r.decoded == r.again == library.decode(expected, skip_special_tokens=False)
+
+
 def test_page_text_is_laid_out():
     page = """<head><title>no</title><body><p>One  <b>two</b><p>three<br>four<ul><li>a<li>b<ol start=3><li>c</ol></ul>
     <div style="display: none">no<p>no</div><script>"</p>no"</script><span hidden>no</span>
