@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from offerscope.session import materialize, run_dir
 
 from . import (
+    best_fit,
     html_text,
     neighbours,
     packing,
     quality_rules,
     repeats,
+    resampling,
     sharding,
     simhash,
     toxicity,
     warc,
+    whitening,
     word_bpe,
 )
 
@@ -136,16 +139,12 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the word-level BPE and decode it again; ids and text are given as their SHA-256."""
-    trip = word_bpe.round_trip(F.col("text"), read_vocabulary("word_bpe_49k.json"))
-    return (
-        _table(spark, folder, "documents")
-        .select("doc_id", trip.alias("trip"))
-        .select(
-            "doc_id",
-            "trip.n_tokens",
-            F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-            F.sha2("trip.decoded", 256).alias("decoded_sha256"),
-        )
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return word_bpe.round_trip(docs, read_vocabulary("word_bpe_49k.json")).select(
+        "row.doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -167,3 +166,24 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_records(index, archives).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def sample_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth part of all documents that is most like the benchmark's texts."""
+    ranks = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all, in steps of 1/256, scaled to unit variance."""
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("x"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into few sequences of 4096 tokens, cutting only longer ones; ids are given as their CRC."""
+    packed = best_fit.pack_whole(_table(spark, folder, "documents"), read_vocabulary("word_bpe_49k.json"))
+    crc = ids_crc32(F.col("ids")).alias("ids_crc32")
+    return packed.select(*[crc if name == "ids" else name for name in packed.columns])

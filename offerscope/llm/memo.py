@@ -6,18 +6,30 @@ import sys
 import types
 from collections.abc import Callable
 
+LIMIT = 24 << 20
+ENTRY = 100  # bytes that a dictionary keeps for each entry beside its key and value
+
 
 class Memo(dict):
-    """``memo[key]`` computes a missing value once; a full memo starts afresh."""
+    """``memo[key]`` computes a missing value once; a memo that would pass ``limit`` bytes starts afresh."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    def __init__(self, compute: Callable | None = None, limit: int = LIMIT):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.bytes = compute, limit, 0
 
-    def __missing__(self, key):
-        if len(self) >= self.limit:
+    def keep(self, key, value) -> None:
+        self.bytes += sys.getsizeof(key) + sys.getsizeof(value) + ENTRY
+        if self.bytes > self.limit:
             self.clear()
-        value = self[key] = self.compute(key)
+            self.bytes = sys.getsizeof(key) + sys.getsizeof(value) + ENTRY
+        if self.bytes <= self.limit:
+            self[key] = value
+        else:
+            self.bytes = 0
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        self.keep(key, value)
         return value
 
 

@@ -32,6 +32,7 @@ BEGINNINGS = range(3, 8)
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_"
 DRIFT = 0.25
 NO_SEGMENT_WORDS = 10_000
+COUNTED_AT_ONCE = 50_000
 EULER_GAMMA = 0.5772156649015329
 SCORES = "score double, passages array<struct<first_word: int, last_word: int, evidence: double>>"
 
@@ -107,18 +108,26 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((3, BUCKETS), np.int64)
+
+    def add(seen: Counter, toxic: int | None) -> None:
+        of_word = [buckets(word) for word in seen]
+        at = np.fromiter((b for bs in of_word for b in bs), np.int64)
+        times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(bs) for bs in of_word])
+        added = np.bincount(at, times, BUCKETS).astype(np.int64)
+        counts[0] += added
+        if toxic is not None:
+            counts[2 - toxic] += added
+        seen.clear()
+
+    words = {None: Counter(), 1: Counter(), 0: Counter()}
     for batch in batches:
-        words = {None: Counter(), 1: Counter(), 0: Counter()}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words[toxic].update(split(text))
-        for toxic, seen in words.items():
-            of_word = [buckets(word) for word in seen]
-            at = np.fromiter((b for bs in of_word for b in bs), np.int64)
-            times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), [len(bs) for bs in of_word])
-            added = np.bincount(at, times, BUCKETS).astype(np.int64)
-            counts[0] += added
-            if toxic is not None:
-                counts[2 - toxic] += added
+        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+            seen = words[toxic]
+            seen.update(split(text.as_py()))
+            if len(seen) > COUNTED_AT_ONCE:
+                add(seen, toxic)
+    for toxic, seen in words.items():
+        add(seen, toxic)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays(
         [pa.array(used), *(pa.array(c[used]) for c in counts)], names=["bucket", "everywhere", "toxic", "clean"]

@@ -16,24 +16,25 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import unicodedata
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-import regex
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
-from .byte_bpe import printable_bytes
-from .memo import per_worker
+from .byte_bpe import WORD_END, WORDS, printable_bytes, split_normalized
+from .memo import Memo, per_worker
 
-WORD_END = "</w>"
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
-REMEMBERED = 400_000
-BATCH = 1000
+PART = 1 << 20
+#: More pairs than this are not kept from one part to the next.
+PAIRS = 1 << 20
 
 
 def _marked(word: str) -> str:
@@ -52,8 +53,7 @@ class WordBpe:
         }
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.special_ids = {"\n" + t: str(i) for t, i in self.special.items()}
-        self.special_texts = {"\n" + t: t for t in self.special}
+        self.special_ids = {"\n" + t: array("i", [i]).tobytes() for t, i in self.special.items()}
         self.around_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.of_byte = {b: c for c, b in printable_bytes().items()}
         self.longest_match = ahocorasick.Automaton()
@@ -64,9 +64,8 @@ class WordBpe:
         self.longest_match.make_automaton()
         self.pairs = np.empty(0, np.int64)  # first id << 32 | second id, sorted
         self.compatible = np.empty(0, bool)
-        # What each chunk between spaces encodes and decodes to, both joined by spaces.
-        self.ids_of: dict[str, str] = {}
-        self.text_of: dict[str, str] = {}
+        # The ids of each chunk between spaces, as little-endian 32-bit integers.
+        self.ids_of = Memo(limit=64 << 20)
 
     def merge(self, word: str, end: str = WORD_END) -> list[int]:
         """Exact BPE of a word, or with no ``end`` of a part within one."""
@@ -85,6 +84,9 @@ class WordBpe:
             known = self.pairs[np.minimum(at, len(self.pairs) - 1)] == pairs
         new = np.unique(pairs[~known])
         if len(new):
+            if len(self.pairs) > PAIRS:
+                self.pairs, self.compatible = self.pairs[:0], self.compatible[:0]
+                return self._check(pairs)
             stays = [self._stays(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()]
             merged = np.concatenate([self.pairs, new])
             order = np.argsort(merged, kind="stable")
@@ -111,36 +113,44 @@ class WordBpe:
             for word, failed, a, b in zip(words, failing.tolist(), edges, edges[1:])
         ]
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: Iterable[str]) -> dict[str, bytes]:
+        """The ids of chunks without white space."""
         words = [[c] if c.isalpha() else WORDS.findall(c) for c in chunks]
         encoded = iter(self.encode_words([self._spell(w) for ws in words for w in ws]))
-        for chunk, ws in zip(chunks, words):
-            ids = next(encoded) if len(ws) == 1 else [i for _ in ws for i in next(encoded)]
-            self.ids_of[chunk] = " ".join(map(str, ids))
-            self.text_of[chunk] = " ".join(map(self.tokens.__getitem__, ids))
+        return {c: array("i", chain.from_iterable(islice(encoded, len(ws)))).tobytes() for c, ws in zip(chunks, words)}
 
     def _spell(self, word: str) -> str:
         plain = word.isascii() and word.isprintable()
         return word if plain else "".join(map(self.of_byte.__getitem__, word.encode()))
 
-    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """(number of ids, ids joined by spaces, decoded text) for each text."""
-        out: list[tuple[int, str, str]] = []
-        for first in range(0, len(texts), BATCH):
-            split = [self._chunks(text) for text in texts[first : first + BATCH]]
-            if len(self.ids_of) > REMEMBERED:
-                self.ids_of.clear()
-                self.text_of.clear()
-            self.ids_of |= self.special_ids
-            self.text_of |= self.special_texts
-            self.learn({c for chunks in split for c in chunks if c not in self.ids_of})
-            for chunks in split:
-                ids = " ".join(filter(None, map(self.ids_of.__getitem__, chunks)))
-                text = " ".join(filter(None, map(self.text_of.__getitem__, chunks)))
-                out.append((ids.count(" ") + 1 if ids else 0, ids, text))
-        return out
-
-    def decode(self, ids: list[int]) -> str:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; None counts as empty."""
+        ids: list[list[bytes]] = []
+        waiting: list[tuple[int, list[str]]] = []
+        size = 0
+        for text in texts:
+            ids.append([])
+            for part in _parts(text or ""):
+                waiting.append((len(ids) - 1, self._chunks(part)))
+                size += len(part)
+                if size >= PART:
+                    self._encode_parts(waiting, ids)
+                    waiting, size = [], 0
+        self._encode_parts(waiting, ids)
+        return [b"".join(parts) for parts in ids]
+
+    def _encode_parts(self, parts: list[tuple[int, list[str]]], ids: list[list[bytes]]) -> None:
+        """Append the ids of each part to those of its text; words not seen lately are worked out together."""
+        different = set().union(*(chunks for _, chunks in parts))
+        known = self.special_ids | {c: self.ids_of[c] for c in different if c in self.ids_of}
+        fresh = self.learn([c for c in different if c not in known])
+        for chunk, found in fresh.items():
+            self.ids_of.keep(chunk, found)
+        known |= fresh
+        for text, chunks in parts:
+            ids[text].append(b"".join(map(known.__getitem__, chunks)))
+
+    def decode(self, ids: Iterable[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
 
     def _chunks(self, text: str) -> list[str]:
@@ -151,31 +161,59 @@ class WordBpe:
         return [c for i, part in enumerate(parts) for c in (["\n" + part] if i % 2 else split_normalized(part))]
 
 
-def split_normalized(text: str) -> list[str]:
-    if not text.isascii():
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-    text = text.lower()
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
-        return WHITE_SPACE.split(text)
-    return text.split()
+def _parts(text: str) -> Iterator[str]:
+    """The text cut after spaces into parts of about PART characters."""
+    start = 0
+    while start < len(text):
+        stop = text.find(" ", start + PART) + 1 or len(text)
+        yield text[start:stop]
+        start = stop
 
 
-def _bpe(vocabulary: str) -> WordBpe:
+def encoder(vocabulary: str) -> WordBpe:
+    """The encoder of this Python process, loaded once."""
     return per_worker("word_bpe_" + hashlib.md5(vocabulary.encode()).hexdigest(), lambda: WordBpe(vocabulary))
 
 
-def round_trip(text: Column, vocabulary: str) -> Column:
-    """n_tokens, ids and the text they decode to for each text; null counts as empty."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose texts have about ``size`` bytes, so that what is made of them stays small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            done = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, done + size)), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
 
-    @F.pandas_udf("n_tokens long, ids array<int>, decoded string")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        rows = [
-            (n, np.fromstring(ids, np.int32, sep=" "), text)
-            for n, ids, text in _bpe(vocabulary).encode([t or "" for t in texts])
-        ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
 
-    return encoded(text)
+def ids_array(ids: list[bytes]) -> pa.ListArray:
+    """Lists of 32-bit ids as an Arrow column."""
+    edges = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """row (the columns beside text), n_tokens, ids and the text they decode to, for each document.
+
+    A null text counts as empty and has no ids.
+    """
+
+    def trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = encoder(vocabulary)
+        for docs in slices(batches):
+            ids = bpe.encode(docs["text"].to_pylist())
+            columns = {
+                "row": docs["row"],
+                "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                "ids": ids_array(ids),
+                "decoded": pa.array([bpe.decode(np.frombuffer(x, "<i4").tolist()) for x in ids], pa.string()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
+    row = rows.schema["row"].dataType.simpleString()
+    return rows.mapInArrow(trip, f"row {row}, n_tokens long, ids array<int>, decoded string")
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
@@ -183,7 +221,7 @@ def decoded(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def texts(lists: pd.Series) -> pd.Series:
-        bpe = _bpe(vocabulary)
+        bpe = encoder(vocabulary)
         return pd.Series([None if ids is None else bpe.decode(ids.tolist()) for ids in lists], dtype=object)
 
     return texts(ids)

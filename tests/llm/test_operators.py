@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import sys
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offerscope.llm import (
+    byte_bpe,
     html_text,
     jobs,
     neighbours,
@@ -25,6 +27,7 @@ from offerscope.llm import (
     warc,
     word_bpe,
 )
+from offerscope.llm.memo import Memo
 
 DOC = "doc_id long, text string, lang string, source string, shard string, score string"
 TOKENIZERS = Path(os.environ.get("TOKENIZER_DIR", "tokenizers-are-not-here"))
@@ -194,16 +197,37 @@ def test_packed_pieces_hold_every_token_once(docs, no_docs):
     assert digests and all(crc == zlib.crc32(np.array(ids, "<u4").tobytes()) for ids, crc in digests)
 
 
+@needs_tokenizers
+def test_long_white_space_is_encoded():
+    vocabulary = (TOKENIZERS / "byte_bpe_50k.json").read_text()
+    library, ids_of = Tokenizer.from_str(vocabulary), byte_bpe.encoder(vocabulary)
+    for white in (" " * 2_000_000, "\n" * 2_000_000, "\xa0 " * 60_000):
+        for text in (white, f"a{white}b c", f"a {white}<|endoftext|>{white}#", f"{white}\nb"):
+            expected = library.encode(text, add_special_tokens=False).ids
+            assert np.array_equal(np.frombuffer(ids_of(text), "<u4"), expected)
+
+
+def test_memo_stays_below_its_limit():
+    memo = Memo(lambda word: word * 2, limit=100_000)
+    for i in range(5000):
+        assert memo[str(i)] == str(i) * 2
+        assert sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in memo.items()) < memo.bytes <= memo.limit
+    assert len(memo["x" * 100_000]) == 200_000 and sys.getsizeof(memo) + memo.bytes < 100_000
+
+
 @needs_tokenizers
 def test_word_encoding_equals_the_library():
     vocabulary = (TOKENIZERS / "word_bpe_49k.json").read_text()
     library = Tokenizer.from_str(vocabulary)
     texts = ["", "  ", "ΑΣ İstanbul ǅ", "a<|endoftext|>b <|startoftext|> X<|nope|>", "é  x\x1cy\x85z", "日本語 😀👍🏽"]
     texts += ["don't I'LL 123 4½", "</w> a</w>b", "\0 a\0b", words(1, 300), "a" * 300 + " " + "hello" * 50]
-    for text, (n, ids, decoded) in zip(texts, word_bpe.WordBpe(vocabulary).encode(texts)):
+    texts += ["don't <|endoftext|>é" * 9 + " " * i + words(7, 400_000)[i:] for i in (0, 3)]
+    bpe = word_bpe.WordBpe(vocabulary)
+    for text, ids in zip(texts, bpe.encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
-        assert ids == " ".join(map(str, expected)) and n == len(expected)
-        assert decoded == library.decode(expected, skip_special_tokens=False)
+        assert np.frombuffer(ids, "<i4").tolist() == expected
+        assert bpe.decode(expected) == library.decode(expected, skip_special_tokens=False)
+    assert len(bpe.ids_of) and bpe.ids_of.bytes <= bpe.ids_of.limit
     assert json.loads(vocabulary)["model"]["end_of_word_suffix"] == word_bpe.WORD_END
 
 
@@ -211,7 +235,8 @@ def test_word_encoding_equals_the_library():
 def test_word_ids_and_their_text_are_columns(docs):
     vocabulary = (TOKENIZERS / "word_bpe_49k.json").read_text()
     library = Tokenizer.from_str(vocabulary)
-    trip = docs.select("text", word_bpe.round_trip(F.col("text"), vocabulary).alias("trip")).select("text", "trip.*")
+    trip = word_bpe.round_trip(docs.withColumn("given", F.col("text")), vocabulary)
+    trip = trip.select(F.col("row.given").alias("text"), "n_tokens", "ids", "decoded")
     for r in trip.withColumn("again", word_bpe.decoded(F.col("ids"), vocabulary)).collect():
         expected = library.encode(r.text or "", add_special_tokens=False).ids
         assert (r.ids, r.n_tokens) == (expected, len(expected))
