@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.operators import batch as batch_ops
-from offerscope.operators import configure, freshness, search
+from offerscope.operators import configure, freshness, frontier, search
 from offerscope.functions.lookups import GCP_REGION_CODES
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
@@ -81,6 +81,16 @@ def cheapest_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.cheapest_per_provider(table(spark, data_dir, "offers"))
 
 
+def price_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers worth buying in each region: no other there is better on price and sizes."""
+    return frontier.price_frontier(table(spark, data_dir, "offers"))
+
+
+def cheapest_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every machine would cost elsewhere: each other provider's cheapest offer at least as large."""
+    return frontier.cheapest_alternatives(table(spark, data_dir, "offers"))
+
+
 # ---------------------------------------------------------------- batch search
 
 
