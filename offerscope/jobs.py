@@ -239,17 +239,17 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered article-body children of the GCP index pages."""
-    return _pages(spark, data_dir).sections
+    return _pages(spark, data_dir).of("gcp").sections
 
 
 def frame_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embedded price frames with their heading and kind."""
-    return _pages(spark, data_dir).frame_sections
+    return _pages(spark, data_dir).of("gcp").frame_sections
 
 
 def resolve_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame references paired with their captured frame page."""
-    return _pages(spark, data_dir).resolved_frames
+    return _pages(spark, data_dir).of("gcp").resolved_frames
 
 
 def pricing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ def azure_catalog_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gcp_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titled GCP frame rows for us-east1, row spans folded into value lists."""
-    return _pages(spark, data_dir).gcp_rows(["us-east1"]).select(
+    return _pages(spark, data_dir).of("gcp").gcp_rows(["us-east1"]).select(
         "url", "row_idx", "title", "region", "values"
     )
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.functions import parsing
 from offerscope.functions.lookups import AWS_GPU_FAMILIES, literal_map
 from offerscope.schemas import CATALOG_COLUMNS
+from offerscope.session import materialize
 from offerscope.sources import offer_documents
+from offerscope.sources.offer_file import read_offer_file
 
 COMPUTE_FAMILY = "Compute Instance"
 
@@ -130,3 +133,15 @@ class AwsIngest:
 def aws_catalog(offer_files: DataFrame) -> DataFrame:
     """doc_id, sku and the catalog columns for every compute product and price dimension."""
     return AwsIngest(offer_files).catalog_with_keys
+
+
+def catalog_from_file(spark: SparkSession, path: str, landed_at: datetime) -> DataFrame:
+    """sku and the catalog columns from one file with the provider's whole price list, however large.
+
+    A file that is cut short or not valid JSON raises an error.
+    """
+    documents = materialize(read_offer_file(spark, path), "offer-file").withColumn("landed_at", F.lit(landed_at))
+    parsed = offer_documents.parse_documents(documents)
+    wrong = F.raise_error(F.concat(F.lit("not valid JSON: the entries of SKU "), "doc_id")).cast("boolean")
+    parsed = parsed.withColumn("parsed", F.when(F.col("parsed"), True).otherwise(wrong))
+    return catalog_rows(offer_documents.priced_products(parsed)).drop("doc_id")

@@ -59,6 +59,9 @@ class GcpPrices:
     codes: dict[str, str] | None = None
     families: Sequence[str] = GCP_GPU_FAMILIES
 
+    def __post_init__(self) -> None:
+        self.pages = self.pages.of("gcp")
+
     @cached_property
     def frame_index(self) -> DataFrame:
         """frame url -> index page url, kind and heading of each resolved reference."""

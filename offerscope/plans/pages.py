@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +57,16 @@ class CapturedPages:
 
     pages: DataFrame
     base_url: str = GCP_BASE_URL
+    provider: str | None = None
+    _parts: dict[str, CapturedPages] = field(default_factory=dict, repr=False)
+
+    def of(self, provider: str) -> CapturedPages:
+        """The pages of one provider, so that those of others are neither moved nor parsed."""
+        if self.provider == provider:
+            return self
+        if provider not in self._parts:
+            self._parts[provider] = CapturedPages(self.pages, self.base_url, provider)
+        return self._parts[provider]
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -67,12 +77,7 @@ class CapturedPages:
         table in the shared folder: one pass over the pages, later steps read
         only the columns they need, and a lost executor never re-parses.
         """
-        spark = self.pages.sparkSession
-        # Spread the pages by URL over the configured shuffle width first, so
-        # the grouping below needs no second shuffle and the parse runs on
-        # every core even when the pages arrive in a few large files.
-        width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        latest = html_pages.latest_captures(self.pages.repartition(width, "url"))
+        latest = html_pages.latest_captures(self.pages, self.provider)
         return materialize(html_pages.parse_pages(latest), "parsed_pages")
 
     @property
@@ -84,7 +89,8 @@ class CapturedPages:
 
     @property
     def capture_report(self) -> DataFrame:
-        return self.latest
+        """The same for every URL without parsing any page."""
+        return html_pages.capture_facts(self.pages)
 
     @property
     def cells(self) -> DataFrame:
@@ -168,6 +174,8 @@ class CapturedPages:
             (F.col("provider") == F.lit("azure"))
             & F.arrays_overlap(F.col("titles"), F.array(*[F.lit(x) for x in AZURE_MACHINE_TITLES]))
         ).select("url", "table_idx", F.lit("azure").alias("kind"))
+        if self.provider == "azure":
+            return azure
         refs = self.resolved_frames.select(F.col("frame_url").alias("url"), "kind").distinct()
 
         def has(name: str) -> Column:

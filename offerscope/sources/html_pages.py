@@ -39,29 +39,37 @@ _CLOSES_P = frozenset(
 )
 
 
-def latest_captures(pages: DataFrame) -> DataFrame:
-    """One row per URL: its latest capture, how many landed rows it had, and
-    whether its captures differ.
+def capture_facts(pages: DataFrame) -> DataFrame:
+    """url, provider, fetched_at, copies, changed: when each URL was last captured, how many rows landed, and whether they differ.
 
-    A partial aggregate keeps one page per URL and task before the shuffle, so
-    repeated captures never travel twice.  Whether captures differ is decided
-    on a 64-bit hash of the page, not on the page text itself.
+    Whether captures differ is decided on a 64-bit hash of the page, so no page
+    text leaves the task that reads it.
     """
     h = F.xxhash64("html")
     return pages.groupBy("url").agg(
-        F.max_by(F.struct("provider", "html", "fetched_at"), "fetched_at").alias("latest"),
+        F.max_by("provider", "fetched_at").alias("provider"),
+        F.max("fetched_at").alias("fetched_at"),
         F.count(F.lit(1)).alias("copies"),
         (F.min(h) != F.max(h)).alias("changed"),
-    ).select(
-        "url",
-        F.col("latest.provider").alias("provider"),
-        F.col("latest.html").alias("html"),
-        F.col("latest.fetched_at").alias("fetched_at"),
-        "copies",
-        "changed",
     )
 
 
+def latest_captures(pages: DataFrame, provider: str | None = None) -> DataFrame:
+    """One row per URL, of one provider or of all: its latest capture with its facts.
+
+    The latest capture is chosen first, and only then is its page text fetched.
+    Rows that repeat it are dropped within tasks before anything is shuffled.
+    """
+    facts = capture_facts(pages)
+    if provider is not None:
+        facts = facts.where(F.col("provider") == provider)
+        pages = pages.where(F.col("provider") == provider)
+    chosen = facts.withColumnsRenamed({"url": "_url", "fetched_at": "_fetched_at"}).drop("provider")
+    same = F.col("url").eqNullSafe(F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_fetched_at"))
+    latest = pages.join(chosen, same).dropDuplicates(["url"])
+    return latest.select("url", "provider", "html", "fetched_at", "copies", "changed")
+
+
 class _CellParser(HTMLParser):
     """Collects table cells; closes implied td / th / tr, tracks row spans."""
 

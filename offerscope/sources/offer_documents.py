@@ -38,10 +38,14 @@ def parse_documents(offer_files: DataFrame) -> DataFrame:
         # With many input splits (the usual case at scale) nothing moves.
         offer_files = offer_files.repartition(width)
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # The JSON reader ignores what follows a first value.  Within brackets it
-    # must be an array of one object, and members read as text fit any type.
-    members = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<products: string>>", strict)
-    parsed = F.coalesce((F.size(members) == 1) & F.get(members, 0).isNotNull(), F.lit(False))
+    # The JSON reader ignores what follows a first value.  Within brackets the
+    # body must be the one object before a last element that it cannot hold: its
+    # own hash.  Members read as text fit any type.
+    mark = F.sha2("body", 256)
+    listed = F.concat(F.lit("["), "body", F.lit(',{"products":"'), mark, F.lit('"}]'))
+    members = F.from_json(listed, "array<struct<products: string>>", strict)
+    whole = (F.size(members) == 2) & F.get(members, 0).isNotNull() & (F.get(members, 1)["products"] == mark)
+    parsed = F.coalesce(whole, F.lit(False))
     doc = F.from_json(
         F.col("body"), OFFER_DOCUMENT_SCHEMA, {**strict, "columnNameOfCorruptRecord": "_corrupt_record"}
     )

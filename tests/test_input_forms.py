@@ -24,6 +24,8 @@ PAGE = "url string, provider string, html string, fetched_at timestamp"
 BODIES = {
     '{"products":{}} trailing': None,
     '{"products":{}}{"products":{}}': None,
+    '{"products":{}}]trailing': None,
+    '{"products":{}},{"products":{}}': None,
     "{'products':{}}": None,
     '{"products":NaN}': None,
     '{"products":{"a":': None,
