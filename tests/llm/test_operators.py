@@ -93,7 +93,7 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
         if i is not None:
             least[g] = min(i, least.get(g, i))
     found = simhash.near_duplicates(docs).select("doc_id", "fingerprint", "component_id").collect()
-    key = lambda r: tuple(-1 if x is None else x for x in r)
+    key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted(map(key, found)) == sorted(
         key((i, f"{p:016x}", least.get(g))) for (i, _), p, g in zip(rows, prints, group)
     )

@@ -25,7 +25,7 @@ def plain_features(text):
 def expected_rows(docs, target, percent, least):
     s, t = (Counter(b for text in texts for b in plain_features(text)[1]) for texts in ([x for _, x in docs], target))
     total, wanted = sum(s.values()) + 10_000, sum(t.values()) + 10_000
-    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * total / ((s[b] + 1) * wanted)))
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * total / ((s[b] + 1) * wanted)))
     rows = []
     for doc_id, text in docs:
         n_words, at = plain_features(text)
