@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule measures one kind of junk in a document.  A cutoff is certified on
-labelled documents of the same stratum (language): an exact binomial bound
-must show that it rejects at most a set share of good documents.  Cutoffs are
-tried from lenient to strict, so one stratum and rule counts as one test, and
-the error probability is divided by the number of strata and rules.  Of the
-certified cutoffs the one that separates bad from good best is used; where
-nothing can be certified, the rule rejects nothing.
+Each rule measures one kind of junk in a document.  A cutoff for every rule
+together is certified on labelled documents of the same stratum (language): an
+exact binomial bound must show that they reject at most a set share of good
+documents.
+
+The cutoffs are tried in one fixed order, from lenient to strict, that the
+labels of good documents have no part in: a step of a rule comes the earlier,
+the likelier it is among documents labelled bad than among all.  One stratum is
+therefore one test, and the error probability is divided by the number of strata
+alone.  Of the certified cutoffs those that separate bad from good best are
+used; where nothing can be certified, only the base rules reject.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerscope.session import materialize
+
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -94,51 +100,79 @@ def most_rejections(good: int, risk: float, error: float) -> int:
     return int(np.searchsorted(np.cumsum(chance), error, side="right")) - 1
 
 
+def _suspicion(measures: DataFrame, bad: DataFrame) -> DataFrame:
+    """stratum, rule, step, suspicion: how much likelier a step or a larger one is among bad documents than among all.
+
+    It never falls from one step to the next, and only steps that occur are listed.
+    """
+    rule = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"steps.{r}").alias("step")) for r in RULES]))
+    steps = (
+        measures.join(bad.withColumn("bad", F.lit(1)), "doc_id", "left")
+        .select("stratum", "bad", rule.alias("r"))
+        .groupBy("stratum", "r.rule", "r.step")
+        .agg(F.count("*").alias("n"), F.count("bad").alias("bad"))
+    )
+    every = Window.partitionBy("stratum", "rule")  # at most one row for each step
+    above = every.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    up_to = every.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    share = {c: F.sum(c).over(above) / F.greatest(F.sum(c).over(every), F.lit(1)) for c in ("n", "bad")}
+    lift = steps.select("stratum", "rule", "step", (share["bad"] / share["n"]).alias("lift"))
+    return lift.select("stratum", "rule", "step", F.max("lift").over(up_to).alias("suspicion"))
+
+
 def certified_cutoffs(
     measures: DataFrame, labels: DataFrame, false_rejection: float = 0.02, error: float = 0.05
 ) -> DataFrame:
     """stratum, cutoffs (rule to the largest step it keeps).
 
     All rules together reject at most ``false_rejection`` of a stratum's good
-    documents, in every stratum at once, with probability 1 - ``error``.
+    documents, in every stratum at once, with probability 1 - ``error``.  With
+    four strata and 2%, a stratum needs about 220 labelled good documents.
     Labels that are null or contradict each other are left out.
     """
+    measures = measures.where("not base_failed").select("doc_id", "stratum", "steps")
     label = (
         labels.groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
         .where("quality = other")
+        .select("doc_id", "quality")
     )
-    rule = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"steps.{r}").alias("step")) for r in RULES]))
+    suspicion = materialize(_suspicion(measures, label.where("quality = 0").select("doc_id")), "quality-suspicion")
+    by_rule = suspicion.groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct("rule", "step"), "suspicion"))).alias("of")
+    )
+    worst = F.greatest(*[F.col("of")[F.struct(F.lit(r).alias("rule"), F.col(f"steps.{r}").alias("step"))] for r in RULES])
     counted = (
-        measures.where("not base_failed")
-        .join(label, "doc_id")
-        .select("stratum", "quality", rule.alias("r"))
-        .groupBy("stratum", "r.rule", "r.step")
+        measures.join(label, "doc_id")
+        .join(by_rule, "stratum")
+        .groupBy("stratum", worst.alias("level"))
         .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
     )
-    tests = Window.partitionBy(F.lit(0))  # of a few rows: one for each stratum, rule and step
-    all_steps = Window.partitionBy("stratum", "rule")
-    above = all_steps.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    tests = Window.partitionBy(F.lit(0))  # of a few rows: one for each stratum and level
+    every = Window.partitionBy("stratum")
+    above = every.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
 
     @F.pandas_udf("long")
     def allowed(good: pd.Series, strata: pd.Series) -> pd.Series:
-        share = false_rejection / len(RULES)
-        return pd.Series(
-            [most_rejections(n, share, error / (len(RULES) * s)) for n, s in zip(good, strata)], dtype="int64"
-        )
+        return pd.Series([most_rejections(n, false_rejection, error / s) for n, s in zip(good, strata)], dtype="int64")
 
     gain = F.expr("bad_above / greatest(bads, 1) - good_above / greatest(goods, 1)")
-    return (
+    certified = (
         counted.withColumn("strata", F.size(F.collect_set("stratum").over(tests)))
-        .withColumn("goods", F.sum("good").over(all_steps))
-        .withColumn("bads", F.sum("bad").over(all_steps))
-        .withColumn("good_above", F.coalesce(F.sum("good").over(above), F.lit(0)))
-        .withColumn("bad_above", F.coalesce(F.sum("bad").over(above), F.lit(0)))
-        .where(F.col("good_above") <= allowed("goods", "strata"))
+        .withColumn("goods", F.sum("good").over(every))
+        .withColumn("bads", F.sum("bad").over(every))
+        .withColumn("good_above", F.sum("good").over(above))
+        .withColumn("bad_above", F.sum("bad").over(above))
+        .where((F.col("good_above") <= allowed("goods", "strata")) & (F.col("level") > 1))
         .withColumn("gain", gain)
         .where("gain > 0")
+        .groupBy("stratum")
+        .agg(F.max_by("level", F.struct("gain", "level")).alias("level"))
+    )
+    return (
+        suspicion.join(certified, "stratum")
         .groupBy("stratum", "rule")
-        .agg(F.max_by("step", F.struct("gain", "step")).alias("step"))
+        .agg(F.coalesce(F.max(F.when(F.col("suspicion") < F.col("level"), F.col("step"))), F.lit(-1)).alias("step"))
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("cutoffs"))
     )

@@ -156,6 +156,27 @@ def test_certified_rules_reject_junk_and_keep_good(spark):
     assert quality_rules.judged(measures, unlabelled).where("kept").count() == 700
 
 
+def test_cutoffs_keep_their_promise(spark):
+    """Made-up measures of 60 languages: good documents overlap with bad ones, and few are labelled."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for stratum in range(60):
+        for i in range(500):
+            bad = i % 5 == 0
+            steps = {r: int(min(rng.exponential(30 if bad and k < 2 else 6), 200)) for k, r in enumerate(quality_rules.RULES)}
+            rows.append((stratum * 1000 + i, str(stratum), False, steps, int(not bad)))
+    steps = ", ".join(f"{r}: int" for r in quality_rules.RULES)
+    table = spark.createDataFrame(rows, f"doc_id long, stratum string, base_failed boolean, steps struct<{steps}>, quality int")
+    labels = table.where("doc_id % 1000 < 450").select("doc_id", "quality")
+    cutoffs = quality_rules.certified_cutoffs(table.drop("quality"), labels, false_rejection=0.05)
+    judged = quality_rules.judged(table, cutoffs).groupBy("stratum").agg(
+        F.count_if(F.expr("quality = 1 and not kept")).alias("good"), F.count_if(F.expr("quality = 0 and not kept")).alias("bad")
+    )
+    rejected = judged.collect()
+    # 5% of 400 good documents, with room for those that no label covers.
+    assert max(r.good for r in rejected) <= 26 and sum(r.bad > 0 for r in rejected) > 30
+
+
 def test_maximal_segments_leave_nothing_to_join():
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])
     assert toxicity.maximal_segments(scores) == [(0, 0, 4.0), (2, 2, 3.0), (4, 10, 7.0)]
