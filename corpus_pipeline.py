@@ -15,11 +15,11 @@ from offerscope.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base quality rules or a certified cutoff."""
-    measures = quality_rules.measured(docs, F.col("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
+    measures = materialize(quality_rules.measured(rows, F.col("row"), F.col("doc_id")), "quality-measures")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     cutoffs = materialize(quality_rules.certified_cutoffs(measures, labels), "quality-cutoffs")
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return quality_rules.judged(quality_rules.measured(rows, F.col("row")), cutoffs).where("kept").select("row.*")
+    return quality_rules.judged(measures, cutoffs).where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
