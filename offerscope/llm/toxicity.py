@@ -32,7 +32,7 @@ BEGINNINGS = range(3, 8)
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_"
 DRIFT = 0.25
 NO_SEGMENT_WORDS = 10_000
-COUNTED_AT_ONCE = 50_000
+COUNTED_AT_ONCE = 200_000
 EULER_GAMMA = 0.5772156649015329
 SCORES = "score double, passages array<struct<first_word: int, last_word: int, evidence: double>>"
 
@@ -68,7 +68,7 @@ def split(text: str | None) -> list[str]:
 
 def scorer(weights: np.ndarray):
     """A function from a text to the score of each of its words: the weight furthest from zero, less a drift."""
-    memo = Memo(lambda word: max(weights[buckets(word)].tolist(), key=abs) - DRIFT)
+    memo = Memo(lambda word: max(weights[buckets(word)].tolist(), key=abs) - DRIFT, limit=96 << 20)
 
     def scores(text: str | None) -> np.ndarray:
         words = split(text)
