@@ -3,24 +3,40 @@
 Markup becomes a tree, with the end tags that HTML leaves out; hidden elements
 are dropped with all they hold.  The tree is then rendered: white space
 collapses outside ``pre``, blocks start on lines of their own, list items get
-their marker and indent, and the cells of a table line up in columns.
+their marker and indent, and the cells of a table line up in columns.  Time and
+output stay in proportion to the page, however it nests or leaves tags open.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A comment, a declaration, a tag or text.  Markup that nothing ends reaches to the end of the page, and a quote
+# only holds a ">" where it opens a value.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+      | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?
+      | ([^<]++|<)""",
+    re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
 SHOWN_BY = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.IGNORECASE)
 NUMBER = re.compile(r"\s*(\d{1,9})")
+#: The widest cell that widens its column, and the padding that a table may hold for each of its cells.
+WIDE_CELL = 80
+PADDING = 100
+#: Columns up to which cells make room for those that reach down from earlier rows.
+SPANNED_COLUMNS = 100
+DEEPEST_INDENT = 20
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object".split())
@@ -33,8 +49,8 @@ BLOCKS = PARAGRAPHS | set(
 #: A start tag ends an open element of these names, unless one of the second group lies between.
 ENDS = {
     **{tag: ({"p"}, {"button", "td", "th", "table"}) for tag in BLOCKS - {"html", "body", "tr", "caption"}},
-    "li": ({"li", "p"}, {"ul", "ol"}),
-    **{tag: ({"dt", "dd", "p"}, {"dl"}) for tag in ("dt", "dd")},
+    "li": ({"li", "p"}, {"ul", "ol", "table"}),
+    **{tag: ({"dt", "dd", "p"}, {"dl", "table"}) for tag in ("dt", "dd")},
     **{tag: ({"td", "th", "p"}, {"tr", "table"}) for tag in ("td", "th")},
     "tr": ({"tr", "td", "th", "p"}, {"table"}),
     **{tag: ({"tr", "td", "th", "p", "thead", "tbody", "tfoot"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
@@ -67,45 +83,61 @@ class Node:
         )
 
 
+class OpenNodes:
+    """The elements that are open, outermost first, with the places of each name among them."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def open(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close_from(self, place: int) -> None:
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().tag].pop()
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the last open element with one of the names; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def outermost(self, tags: Iterable[str], within: int) -> int:
+        """Place of the first open element with one of the names inside that at ``within``, or the place after all."""
+        found = [(places, bisect_right(places, within)) for places in map(self.places.__getitem__, tags)]
+        return min((places[i] for places, i in found if i < len(places)), default=len(self.nodes))
+
+
 def parse(page: str) -> Node:
     """The tree of a page; children are nodes or text with entities resolved."""
     root = Node("html")
-    open_nodes, at = [root], 0
+    opened, at = OpenNodes(root), 0
     while match := MARKUP.match(page, at):
         at = match.end()
         closing, tag, attributes, text = match.groups()
-        if open_nodes[-1].tag == "head" and not closing:
+        if opened.nodes[-1].tag == "head" and not closing:
             if tag and tag.lower() not in IN_HEAD or text and not html.unescape(text).isspace():
-                open_nodes.pop()  # what may not stand in the head begins the body
+                opened.close_from(len(opened.nodes) - 1)  # what may not stand in the head begins the body
         if text:
-            open_nodes[-1].children.append(html.unescape(text))
+            opened.nodes[-1].children.append(html.unescape(text))
         elif tag:
             tag = tag.lower()
             if closing:
-                for depth in range(len(open_nodes) - 1, 0, -1):
-                    if open_nodes[depth].tag == tag:
-                        del open_nodes[depth:]
-                        break
-                    if open_nodes[depth].tag == "table":
-                        break
+                place = opened.innermost([tag])
+                if place and place >= opened.innermost(["table"]):
+                    opened.close_from(place)
                 continue
             ended, barriers = ENDS.get(tag, ((), ()))
-            keep = len(open_nodes)
-            for depth in range(len(open_nodes) - 1, 0, -1) if ended else ():
-                if open_nodes[depth].tag in barriers:
-                    break
-                if open_nodes[depth].tag in ended:
-                    keep = depth
-            del open_nodes[keep:]
+            opened.close_from(opened.outermost(ended, within=opened.innermost(barriers)))
             node = Node(tag, attributes)
-            open_nodes[-1].children.append(node)
+            opened.nodes[-1].children.append(node)
             if tag in RAW:
                 end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
                 content, at = at, end.start() if end else len(page)
                 if tag == "textarea" and page[content:at].strip():
                     node.children.append(html.unescape(page[content:at]))
             if tag not in VOID and not attributes.endswith("/"):
-                open_nodes.append(node)
+                opened.open(node)
     return root
 
 
@@ -163,15 +195,65 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines, each column as wide as its widest cell."""
-    widths = [max(len(row[i]) if i < len(row) else 0 for row in rows) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+@dataclass
+class Table:
+    """The cells of a table by row and column; each row holds (column, text) pairs."""
+
+    rows: list[list[tuple[int, str]]] = field(default_factory=list)
+    column: int = 0  # where the next cell of the last row goes
+    reaching: dict[int, int] = field(default_factory=dict)  # column -> last row that a cell above covers
+
+    def row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+
+    def cell(self, text: str, columns: int, rows: int | None) -> None:
+        """Add a cell over ``columns`` and ``rows``; None: over all rows that follow."""
+        if not self.rows:
+            self.row()
+        while self.reaching.get(self.column, 0) >= len(self.rows):
+            self.column += 1
+        self.rows[-1].append((self.column, text))
+        if rows != 1:
+            last = len(self.rows) + rows - 1 if rows else 1 << 31
+            self.reaching |= dict.fromkeys(range(self.column, min(self.column + columns, SPANNED_COLUMNS)), last)
+        self.column += columns
+
+    def text(self) -> str:
+        """Rows as lines, each column as wide as its widest cell of at most ``WIDE_CELL`` characters.
+
+        What follows a wider cell goes on a line below, in its own column.  A
+        table that would be mostly padding has two spaces between its cells.
+        """
+        rows = [row for row in self.rows if any(text for _, text in row)]
+        widths: dict[int, int] = {}
+        for column, text in (cell for row in rows for cell in row):
+            widths[column] = max(widths.get(column, 0), len(text) if len(text) <= WIDE_CELL else 0)
+        starts, start = {}, 0
+        for column in sorted(widths):
+            starts[column], start = start, start + widths[column] + 2
+        filled = [[(starts[column], text) for column, text in row if text] for row in rows]
+        parts: list[str] = []
+        room = PADDING * sum(map(len, rows))
+        for row in filled:
+            end = 0
+            for start, text in row:
+                if end and end + 2 > start:
+                    parts.append("\n")
+                    end = 0
+                room -= start - end
+                if room < 0:
+                    return "\n".join("  ".join(text for _, text in row) for row in filled)
+                parts += [" " * (start - end), text]
+                end = start + len(text)
+            parts.append("\n")
+        return "".join(parts[:-1])
 
 
 def render(root: Node) -> str:
     """The visible text below a node; the walk keeps its own stack, so depth has no limit."""
-    flows, tables = [Flow()], []
+    flows = [Flow()]
+    table, tables = Table(), 0  # the outermost table under way, and how many are open; those within a cell are words
     lists: list[int | None] = []  # the next number, or None for bullets
     preformatted = 0
     todo: list[tuple[Node | str, bool]] = [(root, True)]
@@ -205,28 +287,29 @@ def render(root: Node) -> str:
                 lists.pop()
         elif tag == "li" and entering:
             number = lists[-1] if lists else None
-            flow.write("  " * (len(lists) - 1) + ("- " if number is None else f"{number}. "))
+            flow.write("  " * min(len(lists) - 1, DEEPEST_INDENT) + ("- " if number is None else f"{number}. "))
             if number is not None:
                 lists[-1] = number + 1
         elif tag in ("pre", "textarea"):
             preformatted += 1 if entering else -1
             flow.space = flow.space or tag == "textarea"
         elif tag == "table":
-            if entering:
-                tables.append([])
-            elif rows := [row for row in tables.pop() if any(row)]:
-                flow.write(aligned(rows))
+            tables += 1 if entering else -1
+            if entering and tables == 1:
+                table = Table()
+            elif not tables and (text := table.text()):
+                flow.write(text)
                 flow.line(2)
-        elif tag == "tr" and entering and tables:
-            tables[-1].append([])
+        elif tag == "tr" and entering and tables == 1:
+            table.row()
+        elif tag in ("td", "th") and tables > 1:
+            flow.line(1)
         elif tag in ("td", "th") and tables:
             if entering:
                 flows.append(Flow())
             else:
                 cell = " ".join(flows.pop().text().split())
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1] += [cell] + [""] * (min(node.number("colspan", 1), 100) - 1)
+                table.cell(cell, min(max(node.number("colspan", 1), 1), 1000), node.number("rowspan", 1) or None)
     return flows[0].text()
 
 

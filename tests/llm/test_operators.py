@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import sys
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -275,6 +276,66 @@ def test_page_text_is_laid_out():
         assert isinstance(html_text.render(html_text.parse(odd)), str)
 
 
+def text_of(page):
+    return html_text.render(html_text.parse(page))
+
+
+def test_page_text_of_missing_and_empty_pages(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, "a" * 100_000)], "page_id long, html string")
+    shown = pages.select("page_id", html_text.visible_text(F.col("html")).alias("text"))
+    assert {r.page_id: r.text for r in shown.collect()} == {1: None, 2: "", 3: "", 4: "a" * 100_000}
+    assert shown.limit(0).count() == 0
+
+
+def test_table_cells_keep_their_columns():
+    wide = "w" * 90
+    for page, text in {
+        "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+        "<table><tr><td>a<td rowspan=0>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>": "a  b  c\nd     e\nf     g",
+        "<table><tr><td colspan=2 rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e<td>f</table>": "a     b\n      c\nd  e  f",
+        f"<table><tr><td>{wide}<td>b<tr><td>long<td>c</table>": f"{wide}\n      b\nlong  c",
+        "<table><tr><td>a<table><tr><td>b<td>c<tr><td>d</table>e<td>f</table>": "a b c d e  f",
+        "<table></table>x<table><tr><td></table>": "x",
+    }.items():
+        assert text_of(page) == text
+
+
+def test_markup_without_end_is_read_once():
+    for page, text in {
+        "a<p b": "a",
+        "a<!b <i>c": "ac",
+        'a<b title="x>y': "ay",
+        """a<b title = "x>'" c='>'>y""": "ay",
+        "a<b c=>y": "ay",
+        "a < b": "a < b",
+    }.items():
+        assert text_of(page) == text
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<a " * 60_000,
+        "<!" * 60_000,
+        "<a b='" * 60_001,
+        "<div>" * 40_000 + "</p>" * 40_000 + "x",
+        "<p><button>" + "<div>" * 40_000 + "x",
+        "<p><table>" + "<div>" * 40_000 + "</p>" * 40_000 + "x",
+        "<table><td>" * 20_000 + "x " * 20_000,
+        "<ul><li>x" * 20_000,
+        "<table>" + "<tr><td rowspan=9999>x" * 20_000,
+        "<table><tr><td colspan=1000>" + "x" * 80 + "<td>x" * 3000 + "<tr><td colspan=1000>x<td>x" * 6000,
+        "<table><tr>" + "<td>x" * 3000 + ("<tr><td>" + "w" * 9000 + "<td>x" * 2) * 20,
+        "<table><tr>" + ("<td>" + "w" * 81 + "<td>" + "x" * 79) * 3000,
+    ],
+    ids=range(12),
+)
+def test_page_text_grows_with_the_page(page):
+    start = time.process_time()
+    assert len(text_of(page)) <= 25 * len(page)
+    assert time.process_time() - start < 20  # a second or two; minutes if any step went over the page for each tag
+
+
 def test_page_text_needs_no_end_of_head():
     for page in (
         "<html><head><title>T</title><p>Text",
