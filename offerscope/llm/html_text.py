@@ -127,8 +127,9 @@ def parse(page: str) -> Node:
                 if place and place >= opened.innermost(["table"]):
                     opened.close_from(place)
                 continue
-            ended, barriers = ENDS.get(tag, ((), ()))
-            opened.close_from(opened.outermost(ended, within=opened.innermost(barriers)))
+            if tag in ENDS:
+                ended, barriers = ENDS[tag]
+                opened.close_from(opened.outermost(ended, within=opened.innermost(barriers)))
             node = Node(tag, attributes)
             opened.nodes[-1].children.append(node)
             if tag in RAW:
