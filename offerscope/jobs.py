@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.operators import batch as batch_ops
-from offerscope.operators import configure, freshness, frontier, search
+from offerscope.operators import configure, fleet, freshness, frontier, review, search
 from offerscope.functions.lookups import GCP_REGION_CODES
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
@@ -131,6 +131,11 @@ def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).unmatched()
 
 
+def fleet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid request, groups of identical machines that reach its size together."""
+    return fleet.fleet_options(table(spark, data_dir, "offers"), table(spark, data_dir, "search_requests"))
+
+
 # ---------------------------------------------------------------- configurations
 
 
@@ -375,6 +380,12 @@ def refresh_then_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search(_refresh(spark, data_dir, "refresh_then_search"))
 
 
+def refresh_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full rebuild would add, remove or reprice in the stored catalog, which stays as it is."""
+    landed = catalog.landed_until(table(spark, data_dir, "offer_files"), table(spark, data_dir, "price_pages"), AS_OF)
+    return review.catalog_changes(table(spark, data_dir, "offers"), catalog.build_catalog(*landed))
+
+
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the offers by provider, then replace the AZURE rows with fresh Azure rows."""
     path = _seeded_store(spark, data_dir, "publish_catalog")
