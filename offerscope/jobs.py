@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.operators import batch as batch_ops
-from offerscope.operators import configure, fleet, freshness, frontier, review, search
+from offerscope.operators import configure, fleet, freshness, frontier, review, search, watch
 from offerscope.functions.lookups import GCP_REGION_CODES
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
@@ -136,6 +136,11 @@ def fleet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_options(table(spark, data_dir, "offers"), table(spark, data_dir, "search_requests"))
 
 
+def price_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request's cheapest price when it was submitted, and each change since."""
+    return watch.price_watch(*(table(spark, data_dir, name) for name in ("search_requests", "offers", "offer_price_log")))
+
+
 # ---------------------------------------------------------------- configurations
 
 
