@@ -17,6 +17,7 @@ from offerscope.operators import configure, fleet, freshness, frontier, review,
 from offerscope.functions.lookups import GCP_REGION_CODES
 from offerscope.operators.price_changes import price_changes
 from offerscope.plans import aws, azure, catalog, gcp
+from offerscope.plans.commitments import commitment_prices as prices_under_commitment
 from offerscope.plans.pages import CapturedPages
 from offerscope.plans.storage import storage_prices as current_storage_prices
 from offerscope.schemas import PROVIDERS
@@ -230,6 +231,11 @@ def storage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_storage_prices(table(spark, data_dir, "offer_files"))
 
 
+def commitment_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines' hourly prices under one- and three-year commitments, beside their on-demand price."""
+    return prices_under_commitment(table(spark, data_dir, "offer_files"), _pages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- captured pages
 
 

@@ -25,8 +25,8 @@ _EMPTY_PRODUCTS = (
 )
 
 
-def parse_documents(offer_files: DataFrame) -> DataFrame:
-    """Landing rows with ``doc`` (the parsed members) and ``parsed``.
+def parse_documents(offer_files: DataFrame, schema: str = OFFER_DOCUMENT_SCHEMA) -> DataFrame:
+    """Landing rows with ``doc`` (the members that ``schema`` names) and ``parsed``.
 
     ``parsed`` is false when the body is not one valid JSON object (for
     example a truncated upload); such rows are the quarantine.
@@ -47,7 +47,7 @@ def parse_documents(offer_files: DataFrame) -> DataFrame:
     whole = (F.size(members) == 2) & F.get(members, 0).isNotNull() & (F.get(members, 1)["products"] == mark)
     parsed = F.coalesce(whole, F.lit(False))
     doc = F.from_json(
-        F.col("body"), OFFER_DOCUMENT_SCHEMA, {**strict, "columnNameOfCorruptRecord": "_corrupt_record"}
+        F.col("body"), schema, {**strict, "columnNameOfCorruptRecord": "_corrupt_record"}
     )
     return offer_files.withColumn("parsed", parsed).withColumn("doc", F.when(F.col("parsed"), doc))
 
